@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, reports
+from orderlens.operators import cleaning, customers, reports, segments
 from orderlens.sources.tables import read_order_records
 
 
@@ -57,3 +57,42 @@ def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dataset_summary(clean_table(spark, data_dir))
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_features(clean_table(spark, data_dir))
+
+
+def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.favorite_category(clean_table(spark, data_dir))
+
+
+def favorite_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.favorite_payment_mode(clean_table(spark, data_dir))
+
+
+def segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments built from the raw order table in ``data_dir``."""
+    return segments.customer_segments(clean_table(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = customers.customer_features(clean_table(spark, data_dir)).checkpoint(eager=True)
+    return segments.rfm_scores(features)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_table(spark, data_dir)
+
+
+def repeat_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.repeat_customer_summary(segment_table(spark, data_dir))
+
+
+def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segment_summary(segment_table(spark, data_dir))
+
+
+def discount_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_table(spark, data_dir)
+    return segments.discount_by_customer_segment(clean, segments.customer_segments(clean))
