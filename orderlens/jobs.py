@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, customers, reports, segments
+from orderlens.operators import cleaning, customers, discounts, reports, segments, trends
 from orderlens.sources.tables import read_order_records
 
 
@@ -96,3 +96,63 @@ def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_table(spark, data_dir)
     return segments.discount_by_customer_segment(clean, segments.customer_segments(clean))
+
+
+def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.daily_sales_trend(clean_table(spark, data_dir))
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_active_customers(clean_table(spark, data_dir))
+
+
+def cumulative_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cumulative_monthly_revenue(clean_table(spark, data_dir))
+
+
+def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.month_over_month_growth(clean_table(spark, data_dir))
+
+
+def year_over_year_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.year_over_year_by_category(clean_table(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cohort_retention(clean_table(spark, data_dir))
+
+
+def new_vs_returning_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.new_vs_returning_by_month(clean_table(spark, data_dir))
+
+
+def discount_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.discount_mix_by_month(clean_table(spark, data_dir))
+
+
+def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.order_value_distribution(clean_table(spark, data_dir))
+
+
+def category_discount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.category_discount_rollup(clean_table(spark, data_dir))
+
+
+def region_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.region_category_pivot(clean_table(spark, data_dir))
+
+
+def negative_profit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.negative_profit_orders(clean_table(spark, data_dir))
+
+
+def stated_vs_effective_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.stated_vs_effective_discount(clean_table(spark, data_dir))
+
+
+def discount_effect_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.discount_effect_by_subcategory(clean_table(spark, data_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return discounts.top_products_by_revenue(clean_table(spark, data_dir), k)

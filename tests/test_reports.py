@@ -1,29 +1,6 @@
-"""Order-level reports against their reference SQL, run in DuckDB."""
+"""Invariants across the order-level reports."""
 
-import pytest
-
-from conftest import assert_matches_sql
 from orderlens import jobs
-from orderlens.operators import reports
-
-CASES = [
-    ("clean_orders", reports.CLEAN_ORDERS_REFERENCE_SQL),
-    ("sales_formula_check", reports.SALES_FORMULA_CHECK_SQL),
-    ("category_performance", reports.CATEGORY_PERFORMANCE_SQL),
-    ("discount_by_level", reports.DISCOUNT_BY_LEVEL_SQL),
-    ("discount_by_category", reports.DISCOUNT_BY_CATEGORY_SQL),
-    ("discount_by_product", reports.DISCOUNT_BY_PRODUCT_SQL),
-    ("monthly_sales_trend", reports.MONTHLY_SALES_TREND_SQL),
-    ("payment_mode_analysis", reports.PAYMENT_MODE_ANALYSIS_SQL),
-    ("region_performance", reports.REGION_PERFORMANCE_SQL),
-    ("dataset_summary", reports.DATASET_SUMMARY_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, duck, sf_dir, name, sql):
-    assert_matches_sql(getattr(jobs, name)(spark, sf_dir), duck, sql)
-
 
 def test_reports_reconcile_with_summary(spark, sf_dir):
     from pyspark.sql import functions as F
