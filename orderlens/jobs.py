@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, customers, discounts, reports, segments, trends
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from orderlens.operators import approx, behaviour, cleaning, customers, discounts, quality, reports, segments, trends
 from orderlens.sources.tables import read_order_records
 
 
@@ -156,3 +160,104 @@ def discount_effect_by_subcategory(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return discounts.top_products_by_revenue(clean_table(spark, data_dir), k)
+
+
+def rejected_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rejected_order_rows(read_order_records(spark, data_dir))
+
+
+def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_order_report(read_order_records(spark, data_dir))
+
+
+def formula_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.formula_mismatch_orders(clean_table(spark, data_dir))
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_profile(read_order_records(spark, data_dir))
+
+
+def top_customers_by_spending(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return behaviour.top_customers_by_spending(customers.customer_features(clean_table(spark, data_dir)), k)
+
+
+def customer_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.customer_revenue_pareto(customers.customer_features(clean_table(spark, data_dir)))
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.customer_name_variants(clean_table(spark, data_dir))
+
+
+def interpurchase_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.interpurchase_gap_stats(clean_table(spark, data_dir))
+
+
+def first_order_discount_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.first_order_discount_retention(clean_table(spark, data_dir))
+
+
+def payment_mode_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_table(spark, data_dir)
+    return behaviour.payment_mode_by_segment(clean, segments.customer_segments(clean))
+
+
+def region_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_table(spark, data_dir)
+    return behaviour.region_segment_mix(clean, segments.customer_segments(clean))
+
+
+def latest_order_date(clean: DataFrame) -> dt.date | None:
+    """The latest clean order date (one scalar brought to the driver)."""
+    return clean.agg(F.max("order_date")).first()[0]
+
+
+def customer_segments_as_of(spark: SparkSession, data_dir: str, as_of_date: dt.date | None = None) -> DataFrame:
+    """Segments as of ``as_of_date``; by default a year before the latest clean order."""
+    clean = clean_table(spark, data_dir)
+    if as_of_date is None:
+        latest = latest_order_date(clean) or dt.date.today()
+        as_of_date = latest - dt.timedelta(days=365)
+    return behaviour.customer_segments_as_of(clean, as_of_date)
+
+
+def segment_migration(
+    spark: SparkSession, data_dir: str, from_date: dt.date | None = None, to_date: dt.date | None = None
+) -> DataFrame:
+    """Segment moves between two dates; by default from a year before the latest order to it."""
+    clean = clean_table(spark, data_dir)
+    if to_date is None:
+        to_date = latest_order_date(clean) or dt.date.today()
+    if from_date is None:
+        from_date = to_date - dt.timedelta(days=365)
+    return behaviour.segment_migration(clean, from_date, to_date)
+
+
+def category_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.category_pair_affinity(clean_table(spark, data_dir))
+
+
+def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_table(spark, data_dir)
+    return behaviour.headline_findings(clean, segments.customer_segments(clean))
+
+
+def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customers_by_month(clean_table(spark, data_dir))
+
+
+def approx_median_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_order_value(clean_table(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(clean_table(spark, data_dir))
+
+
+def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_cutpoints(customers.customer_features(clean_table(spark, data_dir)))
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return approx.stratified_order_sample(clean_table(spark, data_dir), fraction, seed)

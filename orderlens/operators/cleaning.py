@@ -130,7 +130,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
-_REST_ORDER = ", ".join(
+REST_ORDER_SQL = ", ".join(
     f"{c} ASC NULLS LAST" for c in RAW_COLUMNS if c not in ("order_id", "order_date", "customer_name")
 )
 _TRIMMED = ",\n    ".join(f"trim({c}, ' ') AS {c}" for c in TEXT_COLUMNS)
@@ -160,7 +160,7 @@ FROM (
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY order_id
-            ORDER BY order_date ASC, customer_name ASC, {_REST_ORDER}
+            ORDER BY order_date ASC, customer_name ASC, {REST_ORDER_SQL}
         ) AS rn
         FROM order_records
         WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND customer_name IS NOT NULL

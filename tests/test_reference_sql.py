@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_matches_sql
 from orderlens import jobs
-from orderlens.operators import customers, discounts, reports, segments, trends
+from orderlens.operators import behaviour, customers, discounts, quality, reports, segments, trends
 
 CASES = [
     ("clean_orders", reports.CLEAN_ORDERS_REFERENCE_SQL),
@@ -34,6 +34,12 @@ CASES += [(n, getattr(discounts, n.upper() + "_SQL")) for n in [
     "top_products_by_revenue", "negative_profit_orders", "stated_vs_effective_discount",
     "discount_effect_by_subcategory"]]
 
+CASES += [(n, getattr(quality, n.upper() + "_SQL")) for n in [
+    "rejected_order_rows", "duplicate_order_report", "formula_mismatch_orders"]]
+CASES += [(n, getattr(behaviour, n.upper() + "_SQL")) for n in [
+    "top_customers_by_spending", "customer_revenue_pareto", "customer_name_variants", "interpurchase_gap_stats",
+    "first_order_discount_retention", "payment_mode_by_segment", "region_segment_mix", "category_pair_affinity"]]
+
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, duck, sf_dir, name, sql):
