@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderlens.operators import approx, behaviour, cleaning, customers, discounts, quality, reports, segments, trends
-from orderlens.sources.tables import read_order_records
+from orderlens.plans import datasets, merge, store
+from orderlens.session import scratch_path
+from orderlens.sources import order_files, order_messages
+from orderlens.sources.tables import read_order_file_lines, read_order_messages, read_order_records
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,3 +264,95 @@ def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return approx.stratified_order_sample(clean_table(spark, data_dir), fraction, seed)
+
+
+def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw rows from the delivered CSV files (latest delivery of each)."""
+    return order_files.load_order_files(read_order_file_lines(spark, data_dir))
+
+
+def load_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw rows from the order message log, one per message that parses."""
+    return order_messages.load_order_messages(read_order_messages(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_files.load_reconciliation(read_order_file_lines(spark, data_dir))
+
+
+def late_file_orders(spark: SparkSession, data_dir: str, threshold_days: int = 7) -> DataFrame:
+    return order_files.late_file_orders(read_order_file_lines(spark, data_dir), threshold_days)
+
+
+def incremental_order_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """Replay the deliveries as ``batches`` nightly runs into a merged order table.
+
+    Deliveries are split at delivery-time quantiles; each run applies only
+    the files not yet in the ledger, and a final run over everything is a
+    no-op.  Returns the merged table as clean orders.
+    """
+    store_dir = store_dir or scratch_path(spark, "merge")
+    lines = read_order_file_lines(spark, data_dir)
+    stamps = lines.select(F.unix_micros("delivered_at").cast("double").alias("t"))
+    cuts = stamps.approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
+    for cut in cuts:
+        merge.apply_order_files(lines.filter(F.unix_micros("delivered_at") <= F.lit(int(cut))), store_dir)
+    merge.apply_order_files(lines, store_dir)
+    return merge.read_merged_orders(spark, store_dir)
+
+
+def write_order_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write clean orders to the lookup store and return the stored table read back."""
+    store_dir = store_dir or scratch_path(spark, "store")
+    store.write_order_store(clean_table(spark, data_dir), store_dir)
+    return store.read_order_store(spark, store_dir)
+
+
+def order_lookup_by_id(spark: SparkSession, data_dir: str, order_ids: DataFrame | None = None) -> DataFrame:
+    """Fetch stored clean orders by id; by default the ids that arrived more than once."""
+    store_dir = scratch_path(spark, "store")
+    store.write_order_store(clean_table(spark, data_dir), store_dir)
+    if order_ids is None:
+        order_ids = quality.duplicate_order_report(read_order_records(spark, data_dir)).select("order_id")
+    return store.lookup_orders(store.read_order_store(spark, store_dir), order_ids)
+
+
+def customer_order_history(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """One customer's stored orders, newest first; by default the customer with most orders."""
+    clean = clean_table(spark, data_dir)
+    store_dir = scratch_path(spark, "store")
+    store.write_order_store(clean, store_dir)
+    if name is None:
+        busiest = (
+            customers.customer_totals(clean)
+            .orderBy(F.desc("total_orders"), F.asc("customer_key"))
+            .select("customer_name")
+            .first()
+        )
+        name = busiest.customer_name if busiest else ""
+    return store.customer_order_history(store.read_order_store(spark, store_dir), name)
+
+
+def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the fourteen datasets as SQL views and count each view's rows."""
+    clean = clean_table(spark, data_dir).checkpoint(eager=True)
+    built = datasets.build_datasets(clean)
+    datasets.register_views(built)
+    return datasets.view_row_counts(spark, list(built))
+
+
+def export_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write the fourteen datasets, one folder each, and count what was written."""
+    clean = clean_table(spark, data_dir).checkpoint(eager=True)
+    return datasets.export_datasets(datasets.build_datasets(clean), out_dir or scratch_path(spark, "export"), fmt)
+
+
+def analytics_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Nightly run: load new files, merge them, rebuild, export and publish every dataset."""
+    store_dir = store_dir or scratch_path(spark, "refresh")
+    merge.apply_order_files(read_order_file_lines(spark, data_dir), store_dir)
+    clean = merge.read_merged_orders(spark, store_dir).checkpoint(eager=True)
+    built = datasets.build_datasets(clean)
+    written = datasets.export_datasets(built, f"{store_dir.rstrip('/')}/datasets", fmt)
+    datasets.register_views(built)
+    return written.select("dataset", "row_count")
