@@ -18,6 +18,8 @@ from orderlens.plans import datasets, merge, store
 from orderlens.session import scratch_path
 from orderlens.sources import order_files, order_messages
 from orderlens.sources.tables import read_order_file_lines, read_order_messages, read_order_records
+from orderlens.streaming import reports as live
+from orderlens.streaming.ingest import OrderLogIngest, message_stream
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,3 +358,52 @@ def analytics_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
     written = datasets.export_datasets(built, f"{store_dir.rstrip('/')}/datasets", fmt)
     datasets.register_views(built)
     return written.select("dataset", "row_count")
+
+
+def run_message_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> OrderLogIngest:
+    """Stream the message log in ``data_dir`` into an ingest store until it is drained."""
+    store_dir = store_dir or scratch_path(spark, "stream")
+    ingest = OrderLogIngest(store_dir)
+    query = ingest.start(message_stream(spark, data_dir, "order_messages*.parquet"), f"{store_dir.rstrip('/')}/_checkpoint")
+    query.awaitTermination()
+    return ingest
+
+
+def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean order table kept by streaming the message log."""
+    return run_message_ingest(spark, data_dir).clean_orders(spark)
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.daily_revenue(run_message_ingest(spark, data_dir).deltas(spark))
+
+
+def stream_discount_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.discount_level_totals(run_message_ingest(spark, data_dir).deltas(spark))
+
+
+def stream_customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.customer_running_totals(run_message_ingest(spark, data_dir).deltas(spark))
+
+
+def stream_late_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Late messages per publication day, kept by a windowed streaming aggregation."""
+    out_dir = (out_dir or scratch_path(spark, "late")).rstrip("/")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/result")
+
+    query = (
+        live.late_messages(message_stream(spark, data_dir, "order_messages*.parquet"))
+        .writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out_dir}/result")
+
+
+def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.ingest_monitor(run_message_ingest(spark, data_dir).messages(spark))
