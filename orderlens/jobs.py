@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderlens.operators import approx, behaviour, cleaning, customers, discounts, quality, reports, segments, trends
+from orderlens.operators import approx, behaviour, cleaning, customers, discounts, identity, models, quality, reports, segments, trends
 from orderlens.plans import datasets, merge, store
 from orderlens.session import scratch_path
 from orderlens.sources import order_files, order_messages
@@ -407,3 +407,34 @@ def stream_late_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.ingest_monitor(run_message_ingest(spark, data_dir).messages(spark))
+
+
+def margin_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.margin_outlier_orders(clean_table(spark, data_dir))
+
+
+def discount_uplift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.discount_uplift_estimate(clean_table(spark, data_dir))
+
+
+def customer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.customer_name_clusters(customers.customer_features(clean_table(spark, data_dir)))
+
+
+def customer_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    return models.customer_kmeans_clusters(customers.customer_features(clean_table(spark, data_dir)), k)
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each customer ordering again within 90 days of the scoring date."""
+    clean = clean_table(spark, data_dir).checkpoint(eager=True)
+    latest = latest_order_date(clean) or dt.date.today()
+    return models.repeat_purchase_model(clean, latest)
+
+
+def profit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.profit_margin_model(clean_table(spark, data_dir))
+
+
+def next_month_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_month_revenue_forecast(clean_table(spark, data_dir))

@@ -289,3 +289,116 @@ FROM (
     sum(net_sales) FILTER (WHERE discount_pct > 0) AS d_net, sum(profit) FILTER (WHERE discount_pct > 0) AS d_profit
   FROM clean GROUP BY category, sub_category) c"""
 )
+
+
+def lower_median(values: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Per group, the value at rank ceil(n/2) in ascending order (the lower median).
+
+    Values are first counted per (group, value), so a group with very many
+    rows is reduced to its distinct values before the running count that
+    finds the middle rank; no group's rows are collected in one place.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value)
+    running = counts.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(*keys))
+    )
+    return (
+        running.filter(F.col("_upto") >= F.ceil(F.col("_n") / 2))
+        .groupBy(*keys)
+        .agg(F.min(value).alias(out))
+    )
+
+
+def _join_on_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on group keys where NULL matches NULL (NULL is a group of its own)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
+def margin_outlier_orders(clean: DataFrame, threshold: int = 5) -> DataFrame:
+    """Orders whose margin is far from typical for their category and discount level.
+
+    Typical is the group's lower median; far is more than ``threshold``
+    median absolute deviations (MAD) away.  NULL category is a group.
+    """
+    keys = ["category", "discount_pct"]
+    orders = clean.filter(F.col("profit_margin_pct").isNotNull())
+    med = lower_median(orders, keys, "profit_margin_pct", "group_median")
+    dev = _join_on_groups(orders, med, keys).withColumn(
+        "_abs_dev", F.abs(F.col("profit_margin_pct") - F.col("group_median"))
+    )
+    mad = lower_median(dev, keys, "_abs_dev", "group_mad")
+    return (
+        _join_on_groups(dev, mad, keys)
+        .filter((F.col("group_mad") > 0) & (F.col("_abs_dev") > F.col("group_mad") * threshold))
+        .select(
+            "order_id",
+            "category",
+            "discount_pct",
+            "profit_margin_pct",
+            money("group_median").alias("group_median"),
+            money("group_mad").alias("group_mad"),
+            ratio2(F.col("profit_margin_pct") - F.col("group_median"), "group_mad").alias("deviation"),
+        )
+    )
+
+
+PRODUCT_KEY = ["category", "sub_category", "product_name"]
+
+
+def discount_uplift_estimate(clean: DataFrame) -> DataFrame:
+    """Per category and discount level, the change in net revenue and profit per order against no discount.
+
+    Only products sold both at that level and undiscounted count.  Each
+    product's difference of means is weighted by its orders at the level,
+    so the estimate is (sum of level sales - sum over products of level
+    orders x undiscounted mean) / level orders, computed in high-precision
+    decimals and rounded once.
+    """
+    cells = clean.groupBy(*PRODUCT_KEY, "discount_pct").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("net_sales").alias("_net"), F.sum("profit").alias("_profit")
+    )
+    base = cells.filter(F.col("discount_pct") == 0).select(
+        *[F.col(c).alias(f"_b_{c}") for c in PRODUCT_KEY],
+        F.col("_orders").alias("_b_orders"),
+        F.col("_net").alias("_b_net"),
+        F.col("_profit").alias("_b_profit"),
+    )
+    same_product = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in PRODUCT_KEY]
+    paired = cells.filter(F.col("discount_pct") > 0).join(base, same_product[0] & same_product[1] & same_product[2])
+    hi = "decimal(38,18)"
+    base_net = (F.col("_b_net").cast(hi) / F.col("_b_orders")).cast(hi)
+    base_profit = (F.col("_b_profit").cast(hi) / F.col("_b_orders")).cast(hi)
+    per_category = paired.groupBy("category", "discount_pct").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("_orders").alias("orders"),
+        F.sum(F.col("_net").cast(hi) - (F.col("_orders") * base_net).cast(hi)).alias("_rev"),
+        F.sum(F.col("_profit").cast(hi) - (F.col("_orders") * base_profit).cast(hi)).alias("_prof"),
+    )
+    return per_category.select(
+        "category",
+        "discount_pct",
+        "products",
+        F.col("orders").cast("bigint"),
+        money(F.round((F.col("_rev") / F.col("orders")).cast(hi), 2)).alias("revenue_uplift"),
+        money(F.round((F.col("_prof") / F.col("orders")).cast(hi), 2)).alias("profit_uplift"),
+    )
+
+
+MARGIN_OUTLIER_ORDERS_SQL = with_clean(
+    f"""
+, o AS (SELECT * FROM clean WHERE profit_margin_pct IS NOT NULL),
+m AS (SELECT category, discount_pct, quantile_disc(profit_margin_pct, 0.5) AS med FROM o GROUP BY ALL),
+d AS (SELECT o.*, m.med, abs(o.profit_margin_pct - m.med) AS ad FROM o JOIN m
+      ON o.category IS NOT DISTINCT FROM m.category AND o.discount_pct = m.discount_pct),
+a AS (SELECT category, discount_pct, quantile_disc(ad, 0.5) AS mad FROM d GROUP BY ALL)
+SELECT d.order_id, d.category, d.discount_pct, d.profit_margin_pct, CAST(d.med AS DECIMAL(38,2)) AS group_median,
+  CAST(a.mad AS DECIMAL(38,2)) AS group_mad, {r2('d.profit_margin_pct - d.med', 'a.mad')} AS deviation
+FROM d JOIN a ON d.category IS NOT DISTINCT FROM a.category AND d.discount_pct = a.discount_pct
+WHERE a.mad > 0 AND d.ad > 5 * a.mad"""
+)

@@ -32,7 +32,7 @@ CASES += [(n, getattr(trends, n.upper() + "_SQL")) for n in [
 CASES += [(n, getattr(discounts, n.upper() + "_SQL")) for n in [
     "discount_mix_by_month", "order_value_distribution", "category_discount_rollup", "region_category_pivot",
     "top_products_by_revenue", "negative_profit_orders", "stated_vs_effective_discount",
-    "discount_effect_by_subcategory"]]
+    "discount_effect_by_subcategory", "margin_outlier_orders"]]
 
 CASES += [(n, getattr(quality, n.upper() + "_SQL")) for n in [
     "rejected_order_rows", "duplicate_order_report", "formula_mismatch_orders"]]
