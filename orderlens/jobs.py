@@ -278,6 +278,16 @@ def load_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_messages.load_order_messages(read_order_messages(spark, data_dir))
 
 
+def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of delivered CSV data lines that did not load, with the reason."""
+    return order_files.rejected_file_lines(read_order_file_lines(spark, data_dir))
+
+
+def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of order messages that did not parse, with the reason."""
+    return order_messages.rejected_messages(read_order_messages(spark, data_dir))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_files.load_reconciliation(read_order_file_lines(spark, data_dir))
 
