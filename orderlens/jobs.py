@@ -27,6 +27,18 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(read_order_records(spark, data_dir))
 
 
+def shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders materialised once in the shared checkpoint folder.
+
+    Jobs that read the clean table in several branches (features, segments,
+    cohorts, self-joins) use this, so the scan and the deduplication shuffle
+    run once instead of once per branch, and a lost executor re-reads the
+    checkpoint instead of recomputing the order history.  Jobs with a single
+    aggregation stay fully pipelined on ``clean_table``.
+    """
+    return clean_table(spark, data_dir).checkpoint(eager=True)
+
+
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated, deduplicated, trimmed and enriched row per order id."""
     return clean_table(spark, data_dir)
@@ -69,24 +81,24 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_features(clean_table(spark, data_dir))
+    return customers.customer_features(shared_clean(spark, data_dir))
 
 
 def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.favorite_category(clean_table(spark, data_dir))
+    return customers.favorite_category(shared_clean(spark, data_dir))
 
 
 def favorite_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.favorite_payment_mode(clean_table(spark, data_dir))
+    return customers.favorite_payment_mode(shared_clean(spark, data_dir))
 
 
 def segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer segments built from the raw order table in ``data_dir``."""
-    return segments.customer_segments(clean_table(spark, data_dir))
+    return segments.customer_segments(shared_clean(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = customers.customer_features(clean_table(spark, data_dir)).checkpoint(eager=True)
+    features = customers.customer_features(shared_clean(spark, data_dir)).checkpoint(eager=True)
     return segments.rfm_scores(features)
 
 
@@ -103,7 +115,7 @@ def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return segments.discount_by_customer_segment(clean, segments.customer_segments(clean))
 
 
@@ -120,19 +132,19 @@ def cumulative_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.month_over_month_growth(clean_table(spark, data_dir))
+    return trends.month_over_month_growth(shared_clean(spark, data_dir))
 
 
 def year_over_year_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.year_over_year_by_category(clean_table(spark, data_dir))
+    return trends.year_over_year_by_category(shared_clean(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.cohort_retention(clean_table(spark, data_dir))
+    return trends.cohort_retention(shared_clean(spark, data_dir))
 
 
 def new_vs_returning_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.new_vs_returning_by_month(clean_table(spark, data_dir))
+    return trends.new_vs_returning_by_month(shared_clean(spark, data_dir))
 
 
 def discount_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,11 +196,11 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_spending(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return behaviour.top_customers_by_spending(customers.customer_features(clean_table(spark, data_dir)), k)
+    return behaviour.top_customers_by_spending(customers.customer_features(shared_clean(spark, data_dir)), k)
 
 
 def customer_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behaviour.customer_revenue_pareto(customers.customer_features(clean_table(spark, data_dir)))
+    return behaviour.customer_revenue_pareto(customers.customer_features(shared_clean(spark, data_dir)))
 
 
 def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,16 +212,16 @@ def interpurchase_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_order_discount_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behaviour.first_order_discount_retention(clean_table(spark, data_dir))
+    return behaviour.first_order_discount_retention(shared_clean(spark, data_dir))
 
 
 def payment_mode_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return behaviour.payment_mode_by_segment(clean, segments.customer_segments(clean))
 
 
 def region_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return behaviour.region_segment_mix(clean, segments.customer_segments(clean))
 
 
@@ -220,7 +232,7 @@ def latest_order_date(clean: DataFrame) -> dt.date | None:
 
 def customer_segments_as_of(spark: SparkSession, data_dir: str, as_of_date: dt.date | None = None) -> DataFrame:
     """Segments as of ``as_of_date``; by default a year before the latest clean order."""
-    clean = clean_table(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     if as_of_date is None:
         latest = latest_order_date(clean) or dt.date.today()
         as_of_date = latest - dt.timedelta(days=365)
@@ -231,7 +243,7 @@ def segment_migration(
     spark: SparkSession, data_dir: str, from_date: dt.date | None = None, to_date: dt.date | None = None
 ) -> DataFrame:
     """Segment moves between two dates; by default from a year before the latest order to it."""
-    clean = clean_table(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     if to_date is None:
         to_date = latest_order_date(clean) or dt.date.today()
     if from_date is None:
@@ -240,16 +252,16 @@ def segment_migration(
 
 
 def category_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behaviour.category_pair_affinity(clean_table(spark, data_dir))
+    return behaviour.category_pair_affinity(shared_clean(spark, data_dir))
 
 
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     return behaviour.headline_findings(clean, segments.customer_segments(clean))
 
 
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_customers_by_month(clean_table(spark, data_dir))
+    return approx.approx_customers_by_month(shared_clean(spark, data_dir))
 
 
 def approx_median_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,11 +269,11 @@ def approx_median_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_products(clean_table(spark, data_dir))
+    return approx.approx_top_products(shared_clean(spark, data_dir))
 
 
 def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_rfm_cutpoints(customers.customer_features(clean_table(spark, data_dir)))
+    return approx.approx_rfm_cutpoints(customers.customer_features(shared_clean(spark, data_dir)))
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -331,7 +343,7 @@ def order_lookup_by_id(spark: SparkSession, data_dir: str, order_ids: DataFrame
 
 def customer_order_history(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """One customer's stored orders, newest first; by default the customer with most orders."""
-    clean = clean_table(spark, data_dir)
+    clean = shared_clean(spark, data_dir)
     store_dir = scratch_path(spark, "store")
     store.write_order_store(clean, store_dir)
     if name is None:
@@ -347,7 +359,7 @@ def customer_order_history(spark: SparkSession, data_dir: str, name: str | None
 
 def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the fourteen datasets as SQL views and count each view's rows."""
-    clean = clean_table(spark, data_dir).checkpoint(eager=True)
+    clean = shared_clean(spark, data_dir)
     built = datasets.build_datasets(clean)
     datasets.register_views(built)
     return datasets.view_row_counts(spark, list(built))
@@ -355,7 +367,7 @@ def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write the fourteen datasets, one folder each, and count what was written."""
-    clean = clean_table(spark, data_dir).checkpoint(eager=True)
+    clean = shared_clean(spark, data_dir)
     return datasets.export_datasets(datasets.build_datasets(clean), out_dir or scratch_path(spark, "export"), fmt)
 
 
@@ -420,31 +432,31 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.margin_outlier_orders(clean_table(spark, data_dir))
+    return discounts.margin_outlier_orders(shared_clean(spark, data_dir))
 
 
 def discount_uplift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.discount_uplift_estimate(clean_table(spark, data_dir))
+    return discounts.discount_uplift_estimate(shared_clean(spark, data_dir))
 
 
 def customer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.customer_name_clusters(customers.customer_features(clean_table(spark, data_dir)))
+    return identity.customer_name_clusters(customers.customer_features(shared_clean(spark, data_dir)))
 
 
 def customer_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    return models.customer_kmeans_clusters(customers.customer_features(clean_table(spark, data_dir)), k)
+    return models.customer_kmeans_clusters(customers.customer_features(shared_clean(spark, data_dir)), k)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of each customer ordering again within 90 days of the scoring date."""
-    clean = clean_table(spark, data_dir).checkpoint(eager=True)
+    clean = shared_clean(spark, data_dir)
     latest = latest_order_date(clean) or dt.date.today()
     return models.repeat_purchase_model(clean, latest)
 
 
 def profit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.profit_margin_model(clean_table(spark, data_dir))
+    return models.profit_margin_model(shared_clean(spark, data_dir))
 
 
 def next_month_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.next_month_revenue_forecast(clean_table(spark, data_dir))
+    return models.next_month_revenue_forecast(shared_clean(spark, data_dir))

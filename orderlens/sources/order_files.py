@@ -73,6 +73,23 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
     return text
 
 
+def once(*columns: Column) -> Column:
+    """The given columns as one struct ``_once``, computed once per row.
+
+    The struct passes through a one-element ``explode``: filters and
+    projections above it cannot be pushed or collapsed into it, so expensive
+    expressions (regular expressions, parsing) are evaluated once instead of
+    being copied into every expression that reads them.
+    """
+    return F.explode(F.array(F.struct(*columns))).alias("_once")
+
+
+def field_text(column: str) -> Column:
+    """The text of ``column`` in a parsed line, by its header position; NULL when absent."""
+    pos = F.col(f"_pos_{column}")
+    return F.when(pos > 0, F.try_element_at("_fields", pos))
+
+
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of each file's latest delivery only (a repeated delivery is read once)."""
     latest = lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
@@ -100,6 +117,8 @@ def parse_order_files(lines: DataFrame) -> DataFrame:
 
     Returns the 14 raw columns, ``file_name``, ``line_number``,
     ``delivered_at``, the raw ``line`` and ``reason`` (NULL when it loaded).
+    The work is staged in separate projections so that each regular
+    expression and each field parse runs once per line.
     """
     latest = latest_deliveries(lines)
     headers = file_headers(latest)
@@ -109,26 +128,35 @@ def parse_order_files(lines: DataFrame) -> DataFrame:
         .filter(F.col("_text") != "")
     )
     joined = data.join(headers, "file_name", "left")
-    fields = split_fields(F.col("_text"))
-    parsed = joined.withColumn("_fields", fields)
-    values = []
-    failures = []
-    for f in RAW_SCHEMA.fields:
-        text = F.element_at("_fields", F.col(f"_pos_{f.name}"))
-        value = parse_value(text, f.dataType)
-        values.append(value.alias(f.name))
-        failures.append((text.isNotNull() & value.isNull(), f"bad {f.name}"))
-    well_formed = F.concat(F.lit(","), F.col("_text")).rlike(_LINE)
+    keep = ["file_name", "line_number", "delivered_at", "line", "header_ok", "field_count"]
+    positions = [f"_pos_{c}" for c in RAW_COLUMNS]
+    split = joined.select(
+        *keep,
+        *positions,
+        once(
+            split_fields(F.col("_text")).alias("_fields"),
+            F.concat(F.lit(","), F.col("_text")).rlike(_LINE).alias("_well_formed"),
+        ),
+    ).select(*keep, *positions, "_once.*")
+    typed = split.select(
+        *keep,
+        once(
+            F.col("_well_formed").alias("_well_formed"),
+            F.size("_fields").alias("_n_fields"),
+            *[field_text(f.name).alias(f"_t_{f.name}") for f in RAW_SCHEMA.fields],
+            *[parse_value(field_text(f.name), f.dataType).alias(f"_v_{f.name}") for f in RAW_SCHEMA.fields],
+        ),
+    ).select(*keep, "_once.*")
     reason = (
         F.when(F.col("header_ok").isNull() | ~F.col("header_ok"), F.lit("bad header"))
-        .when(~well_formed, F.lit("bad quoting"))
-        .when(F.size("_fields") != F.col("field_count"), F.lit("wrong field count"))
+        .when(~F.col("_well_formed"), F.lit("bad quoting"))
+        .when(F.col("_n_fields") != F.col("field_count"), F.lit("wrong field count"))
     )
-    for broken, label in failures:
-        reason = reason.when(broken, F.lit(label))
-    safe = F.col("header_ok") & well_formed & (F.size("_fields") == F.col("field_count"))
-    return parsed.select(
-        *[F.when(safe, v).alias(f.name) for v, f in zip(values, RAW_SCHEMA.fields)],
+    for c in RAW_COLUMNS:
+        reason = reason.when(F.col(f"_t_{c}").isNotNull() & F.col(f"_v_{c}").isNull(), F.lit(f"bad {c}"))
+    safe = F.col("header_ok") & F.col("_well_formed") & (F.col("_n_fields") == F.col("field_count"))
+    return typed.select(
+        *[F.when(safe, F.col(f"_v_{c}")).alias(c) for c in RAW_COLUMNS],
         "file_name",
         "line_number",
         "delivered_at",
