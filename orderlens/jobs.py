@@ -230,22 +230,35 @@ def latest_order_date(clean: DataFrame) -> dt.date | None:
     return clean.agg(F.max("order_date")).first()[0]
 
 
+def history_end_date(clean: DataFrame) -> dt.date | None:
+    """Last day of the latest month that continues a run of consecutive months with orders.
+
+    Stray far-future or far-past order dates do not move it; None when there
+    is no such run.
+    """
+    last = models.history_end(clean).first()._last
+    if last is None:
+        return None
+    year, month = divmod(int(last) + 1, 12)
+    return dt.date(year, month + 1, 1) - dt.timedelta(days=1)
+
+
 def customer_segments_as_of(spark: SparkSession, data_dir: str, as_of_date: dt.date | None = None) -> DataFrame:
-    """Segments as of ``as_of_date``; by default a year before the latest clean order."""
+    """Segments as of ``as_of_date``; by default a year before the end of the order history."""
     clean = shared_clean(spark, data_dir)
     if as_of_date is None:
-        latest = latest_order_date(clean) or dt.date.today()
-        as_of_date = latest - dt.timedelta(days=365)
+        end = history_end_date(clean) or latest_order_date(clean) or dt.date.today()
+        as_of_date = end - dt.timedelta(days=365)
     return behaviour.customer_segments_as_of(clean, as_of_date)
 
 
 def segment_migration(
     spark: SparkSession, data_dir: str, from_date: dt.date | None = None, to_date: dt.date | None = None
 ) -> DataFrame:
-    """Segment moves between two dates; by default from a year before the latest order to it."""
+    """Segment moves between two dates; by default over the last year of the order history."""
     clean = shared_clean(spark, data_dir)
     if to_date is None:
-        to_date = latest_order_date(clean) or dt.date.today()
+        to_date = history_end_date(clean) or latest_order_date(clean) or dt.date.today()
     if from_date is None:
         from_date = to_date - dt.timedelta(days=365)
     return behaviour.segment_migration(clean, from_date, to_date)
