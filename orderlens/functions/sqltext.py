@@ -1,6 +1,6 @@
-"""SQL text builders for the DuckDB reference queries kept beside each job.
+"""SQL text builders for the DuckDB queries kept beside each job.
 
-The reference SQL states what a job returns in plain SQL, so tests can run it
+That SQL states what a job returns in plain SQL, so tests can run it
 in DuckDB over the same tables and compare.  DuckDB divides decimals as
 DOUBLE, so ratios use the same whole-hundredths recipe as ``ratio2``.
 """

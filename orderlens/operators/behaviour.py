@@ -314,7 +314,7 @@ def headline_findings(clean: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``order_records``.
+# Expected-result SQL (DuckDB) over ``order_records``.
 
 TOP_CUSTOMERS_BY_SPENDING_SQL = with_clean(
     f"""

@@ -135,7 +135,7 @@ REST_ORDER_SQL = ", ".join(
 )
 _TRIMMED = ",\n    ".join(f"trim({c}, ' ') AS {c}" for c in TEXT_COLUMNS)
 
-# Reference SQL (DuckDB) for the clean order table over ``order_records``.
+# Expected-result SQL (DuckDB) for the clean order table over ``order_records``.
 CLEAN_ORDERS_SQL = f"""
 SELECT
     order_id,

@@ -128,13 +128,13 @@ def customer_features(clean: DataFrame, analysis_date: dt.date | None = None) ->
     """
     totals = customer_totals(clean)
     if analysis_date is None:
-        reference = clean.agg(F.date_add(F.max("order_date"), 1).alias("_analysis_date"))
+        analysis = clean.agg(F.date_add(F.max("order_date"), 1).alias("_analysis_date"))
     else:
-        reference = clean.sparkSession.range(1).select(F.lit(analysis_date).cast("date").alias("_analysis_date"))
+        analysis = clean.sparkSession.range(1).select(F.lit(analysis_date).cast("date").alias("_analysis_date"))
     cat = favorite_category(clean).select("customer_key", "favorite_category")
     pay = favorite_payment_mode(clean).select("customer_key", "favorite_payment_mode")
     return (
-        totals.crossJoin(F.broadcast(reference))
+        totals.crossJoin(F.broadcast(analysis))
         .withColumn("recency_days", F.datediff("_analysis_date", "last_order_date").cast("int"))
         .join(cat, "customer_key", "left")
         .join(pay, "customer_key", "left")
@@ -147,7 +147,7 @@ def customer_features(clean: DataFrame, analysis_date: dt.date | None = None) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``order_records``.
+# Expected-result SQL (DuckDB) over ``order_records``.
 
 
 FAVORITE_CATEGORY_CTE = """

@@ -205,7 +205,7 @@ def discount_effect_by_subcategory(clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``order_records``.
+# Expected-result SQL (DuckDB) over ``order_records``.
 
 DISCOUNT_MIX_BY_MONTH_SQL = with_clean(
     f"""

@@ -128,7 +128,7 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``order_records``.
+# Expected-result SQL (DuckDB) over ``order_records``.
 
 _VALID = """order_id IS NOT NULL AND order_date IS NOT NULL AND customer_name IS NOT NULL
   AND quantity IS NOT NULL AND unit_price IS NOT NULL AND discount IS NOT NULL

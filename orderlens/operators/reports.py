@@ -210,7 +210,7 @@ def dataset_summary(clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports above, over ``order_records``.
+# Expected-result SQL (DuckDB) for the reports above, over ``order_records``.
 
 _M = {
     "total_orders": "count(*)",

@@ -260,7 +260,7 @@ def discount_by_customer_segment(clean: DataFrame, segments: DataFrame) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``order_records``.
+# Expected-result SQL (DuckDB) over ``order_records``.
 
 
 RFM_CTE = f"""

@@ -178,7 +178,7 @@ def new_vs_returning_by_month(clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over ``order_records``.
+# Expected-result SQL (DuckDB) over ``order_records``.
 
 DAILY_SALES_TREND_SQL = with_clean(
     f"""

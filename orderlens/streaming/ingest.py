@@ -46,9 +46,6 @@ MESSAGE_SCHEMA = T.StructType(
 
 DEFAULT_BUCKETS = 64
 
-# Measures carried by the signed deltas.
-DELTA_MEASURES = ["quantity", "gross_sales", "discount_amount", "net_sales", "profit"]
-
 
 def message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """A streaming frame of order messages from Parquet files in ``folder``."""

@@ -1,4 +1,4 @@
-"""Every job that SQL can state, against its reference SQL run in DuckDB."""
+"""Every job that SQL can state, against its expected-result SQL run in DuckDB."""
 
 import pytest
 
