@@ -399,8 +399,7 @@ def run_message_ingest(spark: SparkSession, data_dir: str, store_dir: str | None
     """Stream the message log in ``data_dir`` into an ingest store until it is drained."""
     store_dir = store_dir or scratch_path(spark, "stream")
     ingest = OrderLogIngest(store_dir)
-    query = ingest.start(message_stream(spark, data_dir, "order_messages*.parquet"), f"{store_dir.rstrip('/')}/_checkpoint")
-    query.awaitTermination()
+    ingest.run(message_stream(spark, data_dir, "order_messages*.parquet"), f"{store_dir.rstrip('/')}/_checkpoint")
     return ingest
 
 

@@ -1,36 +1,40 @@
 """Continuous ingestion of the order message log.
 
-A Structured Streaming query reads the log (a message queue in production, a
-folder of Parquet files here) and hands each micro-batch to
-``OrderLogIngest.process_batch``, which:
-
-1. parses the messages (``parse_order_messages``) and quarantines the ones
-   that do not parse;
-2. appends the batch's raw messages and valid order rows to logs partitioned
-   by batch id (order rows also by order-id bucket);
-3. writes the batch's signed deltas: for every order id whose winning row
-   (first under the cleaning order) changed, ``-1`` for the row it had before
-   this batch and ``+1`` for the new one.
-
-Every write replaces exactly its own batch partition, and the deltas of batch
-N are computed only from batches up to N of the immutable order log, so a
-batch replayed after a failure writes identical output: with the query's
-checkpoint this gives exactly-once results across stops and restarts, whatever
-the batch boundaries.  The clean order table is the log's winners; the live
-reports aggregate the deltas, in which a replaced row cancels exactly.
+Two Structured Streaming queries read the log (a message queue in
+production, a folder of Parquet files here):
+
+* the **message log** query parses every message (``parse_order_messages``)
+  and appends it, with its rejection reason if any, to a log partitioned by
+  batch id - the quarantine and the input of the health report;
+* the **winners** query keeps, in the streaming state store, the winning raw
+  row of every order id (first under the cleaning order: earliest date,
+  lowest untrimmed name, then the other columns).  ``applyInPandasWithState``
+  keyed by order id sees only the ids of the current micro-batch; when an id's
+  winner changes it emits ``-1`` for the old row and ``+1`` for the new one.
+  These signed deltas are written per batch id.
+
+Both sinks replace exactly their own batch partition and the state store is
+versioned with the checkpoint, so a micro-batch replayed after a failure
+writes identical output: results are exactly-once across stops and restarts,
+whatever the batch boundaries.  The clean order table is the set of rows
+whose deltas net to one; the live reports aggregate the deltas, in which a
+replaced row cancels exactly.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from orderlens.functions.numeric import money
-from orderlens.operators.cleaning import deduplicate_orders, enrich_orders, normalize_orders, valid_orders
+from orderlens.functions.text import customer_key
+from orderlens.operators.cleaning import enrich_orders, normalize_orders, valid_orders
 from orderlens.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from orderlens.sources.order_messages import parse_order_messages
 
@@ -44,8 +48,7 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_BUCKETS = 64
-
+SIGNED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("sign", T.IntegerType())])
 
 def message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """A streaming frame of order messages from Parquet files in ``folder``."""
@@ -55,95 +58,113 @@ def message_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _same_row(left: str, right: str):
-    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in RAW_COLUMNS])
+def winner_updater(columns: list[str]):
+    """The per-order state update run by the Python workers.
+
+    It folds an order id's new rows into its stored winner (the least row
+    under the cleaning order: date, then name, then the other columns with
+    NULL last; Python compares text by code point, the binary order of UTF-8)
+    and emits ``-old`` / ``+new`` rows when the winner changes.  It is built
+    as a closure carrying everything it uses, so the workers need only pandas,
+    not this package.
+    """
+    ties = [c for c in columns if c not in ("order_id", "order_date", "customer_name")]
+
+    def plain(value):
+        if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
+            return None
+        return value
+
+    def rank(row: dict) -> tuple:
+        return (row["order_date"], row["customer_name"]) + tuple((row[c] is None, row[c]) for c in ties)
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = dict(zip(columns, state.get)) if state.exists else None
+        best = old
+        for pdf in batches:
+            for record in pdf.to_dict("records"):
+                row = {c: plain(v) for c, v in record.items()}
+                if best is None or rank(row) < rank(best):
+                    best = row
+        if best is None or (old is not None and rank(best) == rank(old)):
+            return
+        state.update(tuple(best[c] for c in columns))
+        rows = ([{**old, "sign": -1}] if old is not None else []) + [{**best, "sign": 1}]
+        yield pd.DataFrame(rows, columns=columns + ["sign"])
+
+    return update
+
+
+def signed_measures(signed: DataFrame) -> DataFrame:
+    """Signed raw rows (unchanged) with the clean measures the live reports add up."""
+    gross = money(F.col("quantity") * F.col("unit_price"))
+    return signed.select(
+        "sign",
+        *RAW_COLUMNS,
+        customer_key("customer_name").alias("customer_key"),
+        F.col("discount").cast("decimal(5,2)").alias("discount_pct"),
+        gross.alias("gross_sales"),
+        money(gross - F.col("sales")).alias("discount_amount"),
+        F.col("sales").cast("decimal(16,2)").alias("net_sales"),
+    )
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch"
+    ).parquet(path)
 
 
 class OrderLogIngest:
     """Exactly-once ingestion of order messages into logs under ``store_dir``."""
 
-    def __init__(self, store_dir: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, store_dir: str):
         self.store_dir = store_dir.rstrip("/")
-        self.buckets = buckets
 
     def path(self, part: str) -> str:
         return f"{self.store_dir}/{part}"
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_order_messages(batch).withColumn("batch", F.lit(batch_id)).persist()
-        try:
-            parsed.select(*MESSAGE_SCHEMA.fieldNames(), "reason", "batch").write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch").parquet(self.path("messages"))
-            rows = valid_orders(parsed.filter(F.col("reason").isNull()).select(*RAW_COLUMNS)).withColumn(
-                "order_bucket", F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
-            )
-            rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch", "order_bucket").parquet(self.path("orders"))
-        finally:
-            parsed.unpersist()
-        self._write_deltas(spark, batch_id)
-
-    def _write_deltas(self, spark: SparkSession, batch_id: int) -> None:
-        log = spark.read.parquet(self.path("orders"))
-        current = log.filter(F.col("batch") == batch_id)
-        touched = sorted(r.order_bucket for r in current.select("order_bucket").distinct().collect())
-        ids = current.select("order_id").distinct()
-        scope = log.filter(F.col("order_bucket").isin(touched) & (F.col("batch") <= batch_id)).join(ids, "order_id", "left_semi")
-        before = deduplicate_orders(scope.filter(F.col("batch") < batch_id).select(*RAW_COLUMNS)).alias("b")
-        after = deduplicate_orders(scope.select(*RAW_COLUMNS)).alias("a")
-        changed = after.join(before, F.col("a.order_id") == F.col("b.order_id"), "left").filter(
-            F.col("b.order_id").isNull() | ~_same_row("a", "b")
-        )
-        added = changed.select([F.col(f"a.{c}").alias(c) for c in RAW_COLUMNS]).withColumn("sign", F.lit(1))
-        removed = (
-            changed.filter(F.col("b.order_id").isNotNull())
-            .select([F.col(f"b.{c}").alias(c) for c in RAW_COLUMNS])
-            .withColumn("sign", F.lit(-1))
-        )
-        signed = added.unionByName(removed)
-        self._signed_clean(signed).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(self.path("deltas"))
-
-    @staticmethod
-    def _signed_clean(signed: DataFrame) -> DataFrame:
-        """Clean measures of signed raw rows, keeping the sign."""
-        trimmed = normalize_orders(signed)
-        gross = money(F.col("quantity") * F.col("unit_price"))
-        return trimmed.select(
-            "sign",
-            "order_id",
-            "order_date",
-            "customer_key",
-            F.col("discount").cast("decimal(5,2)").alias("discount_pct"),
-            "quantity",
-            gross.alias("gross_sales"),
-            money(gross - F.col("sales")).alias("discount_amount"),
-            F.col("sales").cast("decimal(16,2)").alias("net_sales"),
-            F.col("profit").cast("decimal(16,2)").alias("profit"),
-        )
+    def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "10 seconds") -> list[StreamingQuery]:
+        """Start the message-log and winners queries on a stream of messages."""
+        checkpoint = checkpoint.rstrip("/")
+        parsed = parse_order_messages(messages)
 
-    def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
-        writer = messages.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        return writer.start()
+        def log_messages(batch: DataFrame, batch_id: int) -> None:
+            _write_batch(batch.select(*MESSAGE_SCHEMA.fieldNames(), "reason"), self.path("messages"), batch_id)
 
-    # -- reading the results -------------------------------------------------
+        def log_deltas(batch: DataFrame, batch_id: int) -> None:
+            _write_batch(signed_measures(batch), self.path("deltas"), batch_id)
 
-    def clean_orders(self, spark: SparkSession) -> DataFrame:
-        """The clean order table: the winning row of every order id ingested so far."""
-        try:
-            log = spark.read.parquet(self.path("orders"))
-        except Exception:
-            log = spark.createDataFrame([], RAW_SCHEMA)
-        raw = log.select([F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
-        return enrich_orders(normalize_orders(deduplicate_orders(raw))).select(*CLEAN_COLUMNS)
+        valid = valid_orders(parsed.filter(F.col("reason").isNull()).select(*RAW_COLUMNS))
+        winners = valid.groupBy("order_id").applyInPandasWithState(
+            winner_updater(list(RAW_COLUMNS)), SIGNED_SCHEMA, RAW_SCHEMA, "append", "NoTimeout"
+        )
+        queries = []
+        for frame, sink, name in ((parsed, log_messages, "messages"), (winners, log_deltas, "winners")):
+            writer = frame.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/{name}")
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+            queries.append(writer.start())
+        return queries
+
+    def run(self, messages: DataFrame, checkpoint: str) -> None:
+        """Ingest everything available now and wait until both queries are done."""
+        for query in self.start(messages, checkpoint):
+            query.awaitTermination()
+
+    # -- reading the results -------------------------------------------------
 
     def deltas(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("deltas"))
 
     def messages(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("messages"))
+
+    def clean_orders(self, spark: SparkSession) -> DataFrame:
+        """The clean order table: each order id's current winner (its deltas net to one)."""
+        try:
+            deltas = self.deltas(spark)
+        except Exception:
+            return enrich_orders(normalize_orders(spark.createDataFrame([], RAW_SCHEMA))).select(*CLEAN_COLUMNS)
+        current = deltas.groupBy(*RAW_COLUMNS).agg(F.sum("sign").alias("_n")).filter(F.col("_n") > 0).drop("_n")
+        raw = current.select([F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
+        return enrich_orders(normalize_orders(raw)).select(*CLEAN_COLUMNS)

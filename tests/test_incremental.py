@@ -38,26 +38,43 @@ def _split_messages(spark, small_dir, parts):
 def test_stream_with_restart_equals_batch(spark, small_dir):
     folder = _split_messages(spark, small_dir, 3)
     store = tempfile.mkdtemp(prefix="stream-test-")
-    ingest = OrderLogIngest(store, buckets=4)
+    ingest = OrderLogIngest(store)
     checkpoint = os.path.join(store, "_checkpoint")
-    first = ingest.start(message_stream(spark, folder, "part[01]/*.parquet", files_per_batch=1), checkpoint)
-    first.awaitTermination()
-    second = ingest.start(message_stream(spark, folder, "part*/*.parquet", files_per_batch=1), checkpoint)
-    second.awaitTermination()
+    ingest.run(message_stream(spark, folder, "part[01]/*.parquet", files_per_batch=1), checkpoint)
+    ingest.run(message_stream(spark, folder, "part*/*.parquet", files_per_batch=1), checkpoint)
     raw = order_messages.load_order_messages(read_order_messages(spark, small_dir)).select(*RAW_COLUMNS)
     batch_clean = cleaning.clean_orders(raw)
     assert rows_of(ingest.clean_orders(spark)) == rows_of(batch_clean)
     assert rows_of(live.discount_level_totals(ingest.deltas(spark))) == rows_of(reports.discount_by_level(batch_clean))
+    assert ingest.messages(spark).count() == read_order_messages(spark, small_dir).count()
 
 
-def test_replayed_batch_writes_the_same_output(spark, small_dir):
-    msgs = read_order_messages(spark, small_dir)
-    store = tempfile.mkdtemp(prefix="replay-test-")
-    ingest = OrderLogIngest(store, buckets=4)
-    ingest.process_batch(msgs.filter("stream_partition < 4"), 0)
-    ingest.process_batch(msgs.filter("stream_partition >= 4"), 1)
-    before = rows_of(ingest.deltas(spark))
-    ingest.process_batch(msgs.filter("stream_partition >= 4"), 1)
-    assert rows_of(ingest.deltas(spark)) == before
-    raw = order_messages.load_order_messages(msgs).select(*RAW_COLUMNS)
-    assert rows_of(ingest.clean_orders(spark)) == rows_of(cleaning.clean_orders(raw))
+def test_restart_without_new_messages_changes_nothing(spark, small_dir):
+    folder = _split_messages(spark, small_dir, 2)
+    store = tempfile.mkdtemp(prefix="restart-test-")
+    ingest = OrderLogIngest(store)
+    checkpoint = os.path.join(store, "_checkpoint")
+    ingest.run(message_stream(spark, folder, "part*/*.parquet"), checkpoint)
+    deltas, messages = rows_of(ingest.deltas(spark)), rows_of(ingest.messages(spark))
+    ingest.run(message_stream(spark, folder, "part*/*.parquet"), checkpoint)
+    assert rows_of(ingest.deltas(spark)) == deltas
+    assert rows_of(ingest.messages(spark)) == messages
+
+
+def test_later_better_copy_replaces_and_cancels(spark):
+    # Messages are made up for the test: order 1 arrives, then an earlier-dated copy.
+    base = '"customer_name": "Ann", "quantity": 1, "unit_price": "10", "discount": 0, "sales": "10", "profit": "1"'
+    first = [(0, 0, "2024-01-20 10:00:00", "1", '{"order_id": 1, "order_date": "2024-01-20", ' + base + "}")]
+    second = [(1, 0, "2024-01-21 10:00:00", "1", '{"order_id": 1, "order_date": "2024-01-19", ' + base + "}")]
+    folder = tempfile.mkdtemp(prefix="copies-")
+    schema = "stream_partition int, stream_offset bigint, published_at string, message_key string, payload string"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).withColumn("published_at", F.to_timestamp("published_at")).write.parquet(
+            os.path.join(folder, f"part{i}")
+        )
+    store = tempfile.mkdtemp(prefix="copies-store-")
+    ingest = OrderLogIngest(store)
+    ingest.run(message_stream(spark, folder, "part*/*.parquet", files_per_batch=1), os.path.join(store, "_checkpoint"))
+    daily = {r.order_date.isoformat(): r.total_orders for r in live.daily_revenue(ingest.deltas(spark)).collect()}
+    assert daily == {"2024-01-19": 1}
+    assert [r.order_date.isoformat() for r in ingest.clean_orders(spark).collect()] == ["2024-01-19"]
