@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.dates import utc_date
 from orderlens.schema import DISPLAY_NAMES, RAW_COLUMNS, RAW_SCHEMA
 
 # Lines are matched with a comma put in front, so every field is a comma
@@ -214,7 +215,7 @@ def late_file_orders(lines: DataFrame, threshold_days: int = 7) -> DataFrame:
     """Per file, orders delivered more than ``threshold_days`` after they were placed."""
     parsed = parse_order_files(lines).filter(F.col("reason").isNull() & F.col("order_date").isNotNull())
     late = parsed.withColumn(
-        "_lateness", F.datediff(F.to_date(F.col("delivered_at")), F.col("order_date"))
+        "_lateness", F.datediff(utc_date("delivered_at"), F.col("order_date"))
     ).filter(F.col("_lateness") > threshold_days)
     return late.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("late_rows"),

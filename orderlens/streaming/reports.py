@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import utc_date, utc_day_start
 from orderlens.functions.numeric import money, pct, ratio2
 from orderlens.operators.reports import LEVEL_MEASURES
 from orderlens.sources.order_messages import parse_order_messages
@@ -113,8 +114,8 @@ def late_messages(messages: DataFrame) -> DataFrame:
     query's checkpoint) as well as on a batch frame.
     """
     parsed = parse_order_messages(messages).filter(F.col("reason").isNull() & F.col("order_date").isNotNull())
-    late = F.col("published_at") > F.col("order_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
-    delay = F.datediff(F.to_date("published_at"), F.col("order_date"))
+    late = F.col("published_at") > utc_day_start("order_date") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    delay = F.datediff(utc_date("published_at"), F.col("order_date"))
     return (
         parsed.groupBy(F.window("published_at", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"), F.max(delay).alias("max_delay_days"))
