@@ -76,3 +76,46 @@ def exact_ntile(df: DataFrame, order_by: list[Column], tiles: int, out: str, ran
     """Add column ``out``: the tile (1..tiles) of each row under ``order_by``."""
     ranked = global_rank(df, order_by, ranges)
     return ranked.withColumn(out, tile_of(F.col("_rank"), F.col("_n"), tiles)).drop("_rank", "_n")
+
+
+def exact_ntiles(df: DataFrame, key: str, orders: dict[str, list[Column]], tiles: int, ranges: int | None = None) -> DataFrame:
+    """Several exact tiles at once: ``orders`` maps each output column to its sort order.
+
+    Each ordering is range-partitioned and ranked locally as in
+    ``global_rank``; the positioned branches are checkpointed together in one
+    job, then one broadcast table of per-range offsets (one row per range and
+    ordering) turns positions into ranks.  Every sort order must end in the
+    unique ``key``.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    branches = None
+    for name, order_by in orders.items():
+        branch = (
+            df.repartitionByRange(max(1, ranges), *order_by)
+            .sortWithinPartitions(*order_by)
+            .select(key, F.lit(name).alias("_order"), F.monotonically_increasing_id().alias("_pos"))
+        )
+        branches = branch if branches is None else branches.unionByName(branch)
+    positioned = (
+        branches.checkpoint(eager=True)
+        .withColumn("_range", F.shiftright("_pos", _LOCAL_BITS))
+        .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    )
+    per_order = Window.partitionBy("_order")
+    offsets = (
+        positioned.groupBy("_order", "_range")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn(
+            "_offset",
+            F.coalesce(F.sum("_rows").over(per_order.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .withColumn("_n", F.sum("_rows").over(per_order))
+        .select("_order", "_range", "_offset", "_n")
+    )
+    tiled = positioned.join(F.broadcast(offsets), ["_order", "_range"]).select(
+        key, "_order", tile_of(F.col("_offset") + F.col("_local") + 1, F.col("_n"), tiles).alias("_tile")
+    )
+    return tiled.groupBy(key).agg(*[F.max(F.when(F.col("_order") == name, F.col("_tile"))).alias(name) for name in orders])

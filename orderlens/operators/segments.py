@@ -23,7 +23,7 @@ from orderlens.functions.sqltext import r2 as _sql_r2
 from orderlens.functions.sqltext import with_clean as _with_clean
 from orderlens.operators.customers import FEATURE_COLUMNS, customer_features
 from orderlens.operators.customers import FEATURES_CTE as _FEATURES_CTE
-from orderlens.operators.ranking import exact_ntile
+from orderlens.operators.ranking import exact_ntiles
 
 
 SEGMENT_COLUMNS = FEATURE_COLUMNS + [
@@ -101,33 +101,32 @@ def customer_segment() -> Column:
 
 
 def rfm_scores(features: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Recency, frequency and monetary quintiles per customer, and their mean."""
+    """Recency, frequency and monetary quintiles per customer, and their mean.
+
+    Recency ranks descending (most recent scores 5); frequency and spending
+    rank ascending; every ordering ends in the customer key.
+    """
     key = F.col("customer_key").asc()
-    recency = exact_ntile(
-        features.select("customer_key", "recency_days"),
-        [F.col("recency_days").desc(), key],
-        5,
-        "recency_score",
-        ranges,
-    ).drop("recency_days")
-    frequency = exact_ntile(
-        features.select("customer_key", "total_orders"),
-        [F.col("total_orders").asc(), key],
+    scores = exact_ntiles(
+        features.select("customer_key", "recency_days", "total_orders", "total_spending"),
+        "customer_key",
+        {
+            "recency_score": [F.col("recency_days").desc(), key],
+            "frequency_score": [F.col("total_orders").asc(), key],
+            "monetary_score": [F.col("total_spending").asc(), key],
+        },
         5,
-        "frequency_score",
         ranges,
-    ).drop("total_orders")
-    monetary = exact_ntile(
-        features.select("customer_key", "total_spending"),
-        [F.col("total_spending").asc(), key],
-        5,
-        "monetary_score",
-        ranges,
-    ).drop("total_spending")
-    scores = recency.join(frequency, "customer_key").join(monetary, "customer_key")
+    )
     return scores.withColumn(
         "rfm_score", ratio2(F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score"), F.lit(3))
-    ).select("customer_key", "recency_score", "frequency_score", "monetary_score", "rfm_score")
+    ).select(
+        "customer_key",
+        F.col("recency_score").cast("int"),
+        F.col("frequency_score").cast("int"),
+        F.col("monetary_score").cast("int"),
+        "rfm_score",
+    )
 
 
 def label_customers(features: DataFrame, scores: DataFrame) -> DataFrame:
