@@ -8,7 +8,6 @@ brought to the driver, never the data.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -175,22 +174,14 @@ def repeat_purchase_model(clean: DataFrame, latest: dt.date, horizon_days: int =
 
 # -- order margin -------------------------------------------------------------
 
-MARGIN_GROUPINGS = [
-    ["category", "sub_category", "product_name", "discount_pct"],
-    ["category", "sub_category", "discount_pct"],
-    ["category", "discount_pct"],
-    [],
-]
-
-
-def _group_medians(train: DataFrame, keys: list[str], name: str) -> DataFrame:
-    q = F.percentile_approx("profit_margin_pct", 0.5, 10_000).cast("double")
-    return (train.groupBy(*keys) if keys else train.groupBy()).agg(q.alias(name), F.count(F.lit(1)).alias(f"{name}_n"))
+def _margin_split(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(training, evaluation) orders with a margin: evaluation is the last three calendar months present."""
+    orders = clean.filter(F.col("profit_margin_pct").isNotNull()).withColumn("_m", month_index(F.col("order_month_year")))
+    cut = orders.select("_m").distinct().orderBy(F.desc("_m")).limit(3).agg(F.min("_m")).first()[0]
+    return orders.filter(F.col("_m") < cut), orders.filter(F.col("_m") >= cut)
 
 
-def _join_groups(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    if not keys:
-        return df.crossJoin(F.broadcast(stats))
+def _null_safe_join(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     right = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
     cond = None
     for k in keys:
@@ -199,25 +190,47 @@ def _join_groups(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(right, cond, "left").drop(*[f"_g_{k}" for k in keys])
 
 
-def margin_predictor(train: DataFrame, min_support: int = 5):
-    """A function adding ``predicted_margin_pct``: the median training margin of the
-    most specific group (product, sub-category or category with the same discount)
-    holding at least ``min_support`` training orders, else the overall median.
+BASE_KEYS = ["category", "discount_pct"]
+DETAIL_KEYS = ["category", "sub_category", "discount_pct"]
+
 
-    Medians minimise absolute error, the quality measure of the prediction.
+def margin_predictor(train: DataFrame, evidence: float = 1.5):
+    """A function adding ``predicted_margin_pct`` to orders, fitted on ``train``.
+
+    The prediction is the training mean margin of the order's category and
+    discount level, plus its sub-category's mean deviation from that, shrunk
+    by n / (n + k): a hierarchical (empirical Bayes) estimate in which k is
+    the within-group variance over the between-sub-category variance.  When
+    the sub-category means spread no more than ``evidence`` times what noise
+    alone gives, k is infinite and the prediction is the category-and-level
+    mean itself.  Unseen groups fall back to the overall training mean.
     """
-    tables = [(_group_medians(train, keys, f"_m{i}"), keys, f"_m{i}") for i, keys in enumerate(MARGIN_GROUPINGS)]
+    margin = F.col("profit_margin_pct").cast("double")
+    overall = train.agg(F.avg(margin).alias("_all"))
+    base = train.groupBy(*BASE_KEYS).agg(F.avg(margin).alias("_base"))
+    resid = _null_safe_join(train, base, BASE_KEYS).withColumn("_r", margin - F.col("_base"))
+    groups = resid.groupBy(*DETAIL_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("_r").alias("_dev"), F.var_samp("_r").alias("_var")
+    )
+    stats = groups.agg(
+        (F.sum(F.when(F.col("_n") > 1, (F.col("_n") - 1) * F.col("_var"))) / F.sum(F.when(F.col("_n") > 1, F.col("_n") - 1))).alias("within"),
+        F.var_pop("_dev").alias("spread"),
+    ).first()
+    within = stats.within or 0.0
+    noise = groups.agg(F.avg(F.lit(within) / F.col("_n")).alias("noise")).first().noise or 0.0
+    between = (stats.spread or 0.0) - noise
+    use_detail = within > 0 and between > 0 and (stats.spread or 0.0) > evidence * noise
+    k = within / between if use_detail else None
 
     def predict(df: DataFrame) -> DataFrame:
-        out = df
-        for stats, keys, name in tables:
-            out = _join_groups(out, stats, keys)
-        choice = None
-        for _, keys, name in tables:
-            usable = F.col(f"{name}_n") >= (min_support if keys else 1)
-            choice = F.when(usable, F.col(name)) if choice is None else choice.when(usable, F.col(name))
-        drop = [c for _, _, name in tables for c in (name, f"{name}_n")]
-        return out.withColumn("predicted_margin_pct", choice).drop(*drop)
+        out = _null_safe_join(df, base, BASE_KEYS).crossJoin(F.broadcast(overall))
+        if k is not None:
+            out = _null_safe_join(out, groups.select(*DETAIL_KEYS, "_n", "_dev"), DETAIL_KEYS)
+            adjust = F.coalesce(F.col("_n") / (F.col("_n") + F.lit(k)) * F.col("_dev"), F.lit(0.0))
+        else:
+            adjust = F.lit(0.0)
+        prediction = F.when(F.col("_base").isNotNull(), F.col("_base") + adjust).otherwise(F.col("_all"))
+        return out.withColumn("predicted_margin_pct", prediction)
 
     return predict
 
@@ -226,25 +239,12 @@ def profit_margin_model(clean: DataFrame) -> DataFrame:
     """Predicted margin of each evaluation order (the last three calendar months present).
 
     Orders before the first day of the third-last month present train the
-    model; the support threshold is chosen on the last training month held
-    out, against the category and discount mean the model must beat.
+    hierarchical estimate of ``margin_predictor`` from category, discount
+    level and sub-category.
     """
-    orders = clean.filter(F.col("profit_margin_pct").isNotNull()).withColumn("_m", month_index(F.col("order_month_year")))
-    months = orders.select("_m").distinct().orderBy(F.desc("_m")).limit(3).agg(F.min("_m").alias("_cut")).first()
-    cut = months["_cut"]
-    train = orders.filter(F.col("_m") < cut).checkpoint(eager=True)
-    evaluation = orders.filter(F.col("_m") >= cut)
-    last_train = train.agg(F.max("_m")).first()[0]
-    fit, hold = train.filter(F.col("_m") < last_train), train.filter(F.col("_m") == last_train)
-    best_support, best_err = 5, math.inf
-    if fit.limit(1).count() and hold.limit(1).count():
-        for support in (1, 5, 20, 50):
-            scored = margin_predictor(fit, support)(hold)
-            err = scored.agg(F.avg(F.abs(F.col("profit_margin_pct").cast("double") - F.col("predicted_margin_pct")))).first()[0]
-            if err is not None and err < best_err:
-                best_support, best_err = support, err
-    predicted = margin_predictor(train, best_support)(evaluation)
-    return predicted.select("order_id", F.col("predicted_margin_pct").cast("double"))
+    train, evaluation = _margin_split(clean)
+    train = train.checkpoint(eager=True)
+    return margin_predictor(train)(evaluation).select("order_id", F.col("predicted_margin_pct").cast("double"))
 
 
 def margin_baseline(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -252,14 +252,12 @@ def margin_baseline(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The yardstick the margin model is measured against; returns (scored, train).
     """
-    orders = clean.filter(F.col("profit_margin_pct").isNotNull()).withColumn("_m", month_index(F.col("order_month_year")))
-    cut = orders.select("_m").distinct().orderBy(F.desc("_m")).limit(3).agg(F.min("_m")).first()[0]
-    train = orders.filter(F.col("_m") < cut)
-    means = train.groupBy("category", "discount_pct").agg(F.avg(F.col("profit_margin_pct").cast("double")).alias("_g"))
-    overall = train.agg(F.avg(F.col("profit_margin_pct").cast("double")).alias("_all"))
-    scored = _join_groups(orders.filter(F.col("_m") >= cut), means.withColumn("_g_n", F.lit(1)), ["category", "discount_pct"])
-    scored = scored.crossJoin(F.broadcast(overall)).withColumn("baseline", F.coalesce("_g", "_all"))
-    return scored, train
+    train, evaluation = _margin_split(clean)
+    margin = F.col("profit_margin_pct").cast("double")
+    means = train.groupBy(*BASE_KEYS).agg(F.avg(margin).alias("_g"))
+    overall = train.agg(F.avg(margin).alias("_b_all"))
+    scored = _null_safe_join(evaluation, means, BASE_KEYS).crossJoin(F.broadcast(overall))
+    return scored.withColumn("baseline", F.coalesce("_g", "_b_all")), train
 
 
 # -- revenue forecast ---------------------------------------------------------
