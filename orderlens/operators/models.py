@@ -15,6 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,32 +64,42 @@ def _nearest(centres: list[list[float]], columns: list[str]) -> Column:
     return best
 
 
-def kmeans_fixed_point(points: DataFrame, columns: list[str], k: int, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, columns: list[str], k: int, seed: int = 7, max_iter: int = 2000, max_rounds: int = 100) -> DataFrame:
     """Cluster label per point, at a fixed point of Lloyd's algorithm.
 
-    MLlib's k-means|| gives the starting centres; Lloyd rounds then run as
-    DataFrame jobs (assign to the nearest of k broadcast centres, average per
-    cluster) until no centre moves, so every centre is the mean of its members
-    and every point sits at a nearest centre.  Empty clusters keep their centre.
+    MLlib's k-means (k-means|| start, distributed Lloyd steps) runs on the
+    cached feature vectors with zero tolerance, so it stops only when no
+    centre moves.  Further Lloyd rounds as DataFrame jobs (assign to the
+    nearest of k broadcast centres, average per cluster) then confirm, or
+    finish, the fixed point: every centre is the mean of its members and every
+    point sits at a nearest centre.  Empty clusters keep their centre.
     """
-    vectors = VectorAssembler(inputCols=columns, outputCol="_x").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_x", maxIter=50, tol=0.0).fit(vectors)
-    centres = [[float(v) for v in c] for c in model.clusterCenters()]
-    while len(centres) < k:
-        centres.append(list(centres[-1]))
-    for _ in range(max_rounds):
-        assigned = points.withColumn("cluster", _nearest(centres, columns))
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in columns]).collect()
-        moved = False
-        new = [list(c) for c in centres]
-        for row in means:
-            centre = [float(row[c]) for c in columns]
-            if any(abs(a - b) > 1e-12 * max(1.0, abs(b)) for a, b in zip(centre, centres[row.cluster])):
-                moved = True
-            new[row.cluster] = centre
-        centres = new
-        if not moved:
-            break
+    vectors = (
+        VectorAssembler(inputCols=columns, outputCol="_x")
+        .transform(points)
+        .select("customer_key", *columns, "_x")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="_x", maxIter=max_iter, tol=0.0).fit(vectors)
+        centres = [[float(v) for v in c] for c in model.clusterCenters()]
+        while len(centres) < k:
+            centres.append(list(centres[-1]))
+        for _ in range(max_rounds):
+            assigned = vectors.withColumn("cluster", _nearest(centres, columns))
+            means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in columns]).collect()
+            moved = False
+            new = [list(c) for c in centres]
+            for row in means:
+                centre = [float(row[c]) for c in columns]
+                if any(abs(a - b) > 1e-12 * max(1.0, abs(b)) for a, b in zip(centre, centres[row.cluster])):
+                    moved = True
+                new[row.cluster] = centre
+            centres = new
+            if not moved:
+                break
+    finally:
+        vectors.unpersist()
     return points.select("customer_key", _nearest(centres, columns).cast("int").alias("cluster"))
 
 
