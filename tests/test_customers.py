@@ -139,3 +139,22 @@ def test_segment_summaries(spark):
         Decimal("322.73"),
         Decimal("11.98"),
     )
+
+
+def test_rounding_edge_cases(spark):
+    # Orders are made up for the test.
+    rows = [
+        raw_row(1, "2024-01-01", "Pat", 1, "1.00", 0, "1.00", "0.10"),
+        raw_row(2, "2024-01-02", "Pat", 1, "1.01", 0, "1.01", "-0.10"),
+        raw_row(3, "2024-01-03", "Lee", 1, "200.00", 0, "200.00", "19.99"),
+        raw_row(4, "2024-01-04", "Lee", 1, "100.00", 10, "90.00", "-19.99"),
+    ]
+    clean = cleaning.clean_orders(raw_frame(spark, rows))
+    feats = {r.customer_name: r for r in customers.customer_features(clean).collect()}
+    assert feats["Pat"].avg_order_value == Decimal("1.01")
+    levels = reports.discount_by_level(clean).collect()
+    assert all(r.profit_share_pct is None for r in levels)
+    margin_only = cleaning.clean_orders(raw_frame(spark, rows[2:3]))
+    segs = segments.customer_segments(margin_only).first()
+    assert segs.profit_margin_pct == Decimal("10.00")
+    assert segs.profitability_segment == "Healthy Margin Customer"
