@@ -17,8 +17,7 @@ name one edit from another shares a *deletion neighbour* with it:
 Each group is linked as a star to its least key (members of a group are all
 mutually within one edit, so a star connects the same component), which keeps
 the link count linear in the total name length even when thousands of names
-share a variant.  Components come from iterative minimum-label propagation,
-checkpointed each round so lineage stays short.
+share a variant.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_dir
+from orderlens.operators.graph import connected_components
 
 MIN_LENGTH = 8
 
@@ -75,34 +74,11 @@ def name_links(names: DataFrame) -> DataFrame:
     return both_ways.distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(customer_key, cluster_id): least key of the component, for keys with at least one link."""
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    links = links.checkpoint(eager=True)
-    labels = links.select(F.col("src").alias("customer_key")).distinct().withColumn("label", F.col("customer_key"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (
-            links.join(labels.select(F.col("customer_key").alias("dst"), F.col("label").alias("_offer")), "dst")
-            .groupBy("src")
-            .agg(F.min("_offer").alias("_offer"))
-        )
-        updated = (
-            labels.join(offered.withColumnRenamed("src", "customer_key"), "customer_key", "left")
-            .select("customer_key", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_moved"))
-            .checkpoint(eager=True)
-        )
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if not moved:
-            break
-    return labels.withColumnRenamed("label", "cluster_id")
-
-
 def customer_name_clusters(features: DataFrame) -> DataFrame:
     """Keys in clusters of two or more probable-same-person names, with cluster id and size."""
-    components = connected_components(name_links(features.select("customer_key", "customer_name")))
+    components = connected_components(name_links(features.select("customer_key", "customer_name"))).withColumnsRenamed(
+        {"node": "customer_key", "component": "cluster_id"}
+    )
     sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "cluster_id").filter(F.col("cluster_size") >= 2).select(
         "customer_key", "cluster_id", "cluster_size"
