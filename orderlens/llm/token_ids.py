@@ -21,7 +21,7 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _PLAIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,!?;:]*)").fullmatch
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character by which byte-level vocabularies write each byte: itself if it prints, else the next from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
@@ -43,7 +43,7 @@ class ChunkEncoder:
         self.keeps_space = keeps_space
         self.runs = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+" if keeps_space else f"[^{_WHITE}]+").findall
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
         self.known: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
         self.line_feed = self._whole("\n")
