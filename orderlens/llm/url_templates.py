@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, st
 
     A null url, or one without ``://``, has an empty host and path, and such
     pages share one template.  Labels repeated for a page count once, as bad if
-    any is.  With no labels at all, templates allow everything.
+    any is.  Templates without labelled pages allow.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -106,7 +106,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, st
     templates = tables.keep(path_templates(counts), "path-templates")
     prior = templates.agg((F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).alias("share")).first().share or 0.0
     smoothed = (F.sum("bad") + PRIOR_PAGES * prior) / (F.sum("labelled") + PRIOR_PAGES)
-    rejected = templates.groupBy("host", "template").agg((smoothed >= 0.5).alias("rejected"))
+    rejected = templates.groupBy("host", "template").agg(((smoothed >= 0.5) & (F.sum("labelled") > 0)).alias("rejected"))
     judged = tables.keep(templates.select("host", "shape", "template").join(rejected, ["host", "template"]), "judged-templates")
     decided = parsed.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)).join(tables.small(judged), ["host", "shape"])
     return decided.select(
