@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import approx, behaviour, cleaning, customers, discounts, identity, models, quality, reports, segments, trends
 from orderlens.plans import datasets, merge, store
-from orderlens.session import scratch_path
+from orderlens.session import checkpoint_dir, scratch_path
 from orderlens.sources import order_files, order_messages
 from orderlens.sources.tables import read_order_file_lines, read_order_messages, read_order_records
 from orderlens.streaming import reports as live
@@ -27,16 +27,34 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(read_order_records(spark, data_dir))
 
 
+def small_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders for jobs that keep a small aggregate of them (which needs the checkpoint folder)."""
+    checkpoint_dir(spark)
+    return clean_table(spark, data_dir)
+
+
 def shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean orders materialised once in the shared checkpoint folder.
+    """Clean orders written once to the shared checkpoint folder, in a columnar table.
 
     Jobs that read the clean table in several branches (features, segments,
     cohorts, self-joins) use this, so the scan and the deduplication shuffle
     run once instead of once per branch, and a lost executor re-reads the
-    checkpoint instead of recomputing the order history.  Jobs with a single
-    aggregation stay fully pipelined on ``clean_table``.
+    table instead of recomputing the order history.  Each branch reads only its
+    own columns.  Product names, the longest texts, are left out; jobs that
+    report products, or have a single aggregation, work on ``clean_table``.
     """
-    return clean_table(spark, data_dir).checkpoint(eager=True)
+    path = scratch_path(spark, "clean")
+    table = clean_table(spark, data_dir).drop("product_name")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def full_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``shared_clean``, with all columns."""
+    path = scratch_path(spark, "clean")
+    table = clean_table(spark, data_dir)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +103,11 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.favorite_category(shared_clean(spark, data_dir))
+    return customers.favorite_category(clean_table(spark, data_dir))
 
 
 def favorite_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.favorite_payment_mode(shared_clean(spark, data_dir))
+    return customers.favorite_payment_mode(clean_table(spark, data_dir))
 
 
 def segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +150,11 @@ def cumulative_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.month_over_month_growth(shared_clean(spark, data_dir))
+    return trends.month_over_month_growth(small_clean(spark, data_dir))
 
 
 def year_over_year_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.year_over_year_by_category(shared_clean(spark, data_dir))
+    return trends.year_over_year_by_category(small_clean(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +292,7 @@ def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_customers_by_month(shared_clean(spark, data_dir))
+    return approx.approx_customers_by_month(clean_table(spark, data_dir))
 
 
 def approx_median_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +300,7 @@ def approx_median_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_products(shared_clean(spark, data_dir))
+    return approx.approx_top_products(full_clean(spark, data_dir))
 
 
 def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,34 +363,40 @@ def write_order_store(spark: SparkSession, data_dir: str, store_dir: str | None
     return store.read_order_store(spark, store_dir)
 
 
-def order_lookup_by_id(spark: SparkSession, data_dir: str, order_ids: DataFrame | None = None) -> DataFrame:
-    """Fetch stored clean orders by id; by default the ids that arrived more than once."""
-    store_dir = scratch_path(spark, "store")
-    store.write_order_store(clean_table(spark, data_dir), store_dir)
+def order_lookup_by_id(
+    spark: SparkSession, data_dir: str, order_ids: DataFrame | list[int] | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Fetch stored clean orders by id; by default the ids that arrived more than once.
+
+    With the ``store_dir`` of an existing order store, nothing is written.
+    """
+    store_dir = store_dir or scratch_path(spark, "store")
+    if store.current_version(spark, store_dir) is None:
+        store.write_order_store(clean_table(spark, data_dir), store_dir)
     if order_ids is None:
         order_ids = quality.duplicate_order_report(read_order_records(spark, data_dir)).select("order_id")
     return store.lookup_orders(store.read_order_store(spark, store_dir), order_ids)
 
 
-def customer_order_history(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """One customer's stored orders, newest first; by default the customer with most orders."""
-    clean = shared_clean(spark, data_dir)
-    store_dir = scratch_path(spark, "store")
-    store.write_order_store(clean, store_dir)
+def customer_order_history(spark: SparkSession, data_dir: str, name: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """One customer's stored orders, newest first; by default the customer with most orders.
+
+    With the ``store_dir`` of an existing order store, nothing is written.
+    """
+    store_dir = store_dir or scratch_path(spark, "store")
+    if store.current_version(spark, store_dir) is None:
+        store.write_order_store(clean_table(spark, data_dir), store_dir)
+    stored = store.read_order_store(spark, store_dir)
     if name is None:
-        busiest = (
-            customers.customer_totals(clean)
-            .orderBy(F.desc("total_orders"), F.asc("customer_key"))
-            .select("customer_name")
-            .first()
-        )
+        counts = stored.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_n"), F.min("customer_name").alias("customer_name"))
+        busiest = counts.orderBy(F.desc("_n"), F.asc("customer_key")).first()
         name = busiest.customer_name if busiest else ""
-    return store.customer_order_history(store.read_order_store(spark, store_dir), name)
+    return store.customer_order_history(stored, name)
 
 
 def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the fourteen datasets as SQL views and count each view's rows."""
-    clean = shared_clean(spark, data_dir)
+    clean = full_clean(spark, data_dir)
     built = datasets.build_datasets(clean)
     datasets.register_views(built)
     return datasets.view_row_counts(spark, list(built))
@@ -380,7 +404,7 @@ def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write the fourteen datasets, one folder each, and count what was written."""
-    clean = shared_clean(spark, data_dir)
+    clean = full_clean(spark, data_dir)
     return datasets.export_datasets(datasets.build_datasets(clean), out_dir or scratch_path(spark, "export"), fmt)
 
 
@@ -396,28 +420,31 @@ def analytics_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def run_message_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> OrderLogIngest:
-    """Stream the message log in ``data_dir`` into an ingest store until it is drained."""
+    """Stream the message log in ``data_dir`` into an ingest store until it is drained.
+
+    Given the ``store_dir`` of an earlier run, it goes on where that run stopped.
+    """
     store_dir = store_dir or scratch_path(spark, "stream")
     ingest = OrderLogIngest(store_dir)
     ingest.run(message_stream(spark, data_dir, "order_messages*.parquet"), f"{store_dir.rstrip('/')}/_checkpoint")
     return ingest
 
 
-def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The clean order table kept by streaming the message log."""
-    return run_message_ingest(spark, data_dir).clean_orders(spark)
+    return run_message_ingest(spark, data_dir, store_dir).clean_orders(spark)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.daily_revenue(run_message_ingest(spark, data_dir).deltas(spark))
+def stream_daily_revenue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return live.daily_revenue(run_message_ingest(spark, data_dir, store_dir).deltas(spark))
 
 
-def stream_discount_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.discount_level_totals(run_message_ingest(spark, data_dir).deltas(spark))
+def stream_discount_level_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return live.discount_level_totals(run_message_ingest(spark, data_dir, store_dir).deltas(spark))
 
 
-def stream_customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.customer_running_totals(run_message_ingest(spark, data_dir).deltas(spark))
+def stream_customer_running_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return live.customer_running_totals(run_message_ingest(spark, data_dir, store_dir).deltas(spark))
 
 
 def stream_late_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -439,16 +466,16 @@ def stream_late_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/result")
 
 
-def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.ingest_monitor(run_message_ingest(spark, data_dir).messages(spark))
+def stream_ingest_monitor(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return live.ingest_monitor(run_message_ingest(spark, data_dir, store_dir).messages(spark))
 
 
 def margin_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.margin_outlier_orders(shared_clean(spark, data_dir))
+    return discounts.margin_outlier_orders(full_clean(spark, data_dir))
 
 
 def discount_uplift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discounts.discount_uplift_estimate(shared_clean(spark, data_dir))
+    return discounts.discount_uplift_estimate(full_clean(spark, data_dir))
 
 
 def customer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,8 +494,25 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.profit_margin_model(shared_clean(spark, data_dir))
+    return models.profit_margin_model(full_clean(spark, data_dir))
 
 
 def next_month_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.next_month_revenue_forecast(shared_clean(spark, data_dir))
+
+
+def segment_discount_policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable usual discount level of each customer segment."""
+    clean = shared_clean(spark, data_dir)
+    return discounts.segment_discount_policy(clean, segments.customer_segments(clean))
+
+
+def discount_margin_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.discount_margin_confidence(small_clean(spark, data_dir))
+
+
+def publish_lasting_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the fourteen datasets in the catalog and describe them as another session sees them."""
+    built = datasets.build_datasets(full_clean(spark, data_dir))
+    datasets.publish_tables(built, out_dir or scratch_path(spark, "published"))
+    return datasets.published_columns(spark, list(built))

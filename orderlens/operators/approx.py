@@ -1,6 +1,6 @@
 """Fast approximate answers for dashboards, and a reproducible sample.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for
+Sketches (theta sketches for distinct counts, Greenwald-Khanna for
 quantiles) aggregate in one pass with map-side partial merges, so their cost
 is a scan whatever the skew.
 """
@@ -10,36 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative accuracy targets of the sketches.
-DISTINCT_RSD = 0.01
+# Relative accuracy target of the quantile sketches.
 QUANTILE_ACCURACY = 10_000
 
-# Below this estimate a month's distinct customers are counted exactly.
-EXACT_BELOW = 200
+# log2 of the entries that a distinct-count sketch keeps; fewer customers than that are counted exactly.
+SKETCH_SIZE = 14
 
 
 def approx_customers_by_month(clean: DataFrame) -> DataFrame:
-    """Approximate distinct customers per month, exact for small months.
+    """Approximate distinct customers per month, from one theta sketch each.
 
-    HyperLogLog++ keeps the estimate within about 1% (far inside 5%).  For
-    months whose estimate is small, an exact distinct count replaces it; only
-    those months' rows are counted exactly, found by a join to the small list
-    of such months.
+    The sketch is exact up to its size and within about 1% beyond.
     """
-    estimates = clean.groupBy("order_month_year").agg(
-        F.approx_count_distinct("customer_key", DISTINCT_RSD).alias("_approx"), F.count(F.lit(1)).alias("total_orders")
-    )
-    small = estimates.filter(F.col("_approx") < EXACT_BELOW).select("order_month_year")
-    exact = (
-        clean.join(small, "order_month_year", "left_semi")
-        .groupBy("order_month_year")
-        .agg(F.count_distinct("customer_key").alias("_exact"))
-    )
-    return estimates.join(exact, "order_month_year", "left").select(
-        "order_month_year",
-        F.coalesce("_exact", "_approx").cast("bigint").alias("approx_customers"),
-        "total_orders",
-    )
+    customers = F.expr(f"theta_sketch_estimate(theta_sketch_agg(customer_key, {SKETCH_SIZE}))")
+    return clean.groupBy("order_month_year").agg(customers.cast("bigint").alias("approx_customers"), F.count(F.lit(1)).alias("total_orders"))
 
 
 def approx_median_order_value(clean: DataFrame) -> DataFrame:

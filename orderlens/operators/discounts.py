@@ -402,3 +402,79 @@ SELECT d.order_id, d.category, d.discount_pct, d.profit_margin_pct, CAST(d.med A
 FROM d JOIN a ON d.category IS NOT DISTINCT FROM a.category AND d.discount_pct = a.discount_pct
 WHERE a.mad > 0 AND d.ad > 5 * a.mad"""
 )
+
+
+PROMOTION_LEVELS = [0, 5, 10, 15, 20]
+
+
+def segment_discount_policy(clean: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per customer segment, the usual discount level with the best profit per order, and its gain over no discount."""
+    per_customer = clean.where(F.col("discount_pct").isin(PROMOTION_LEVELS)).groupBy("customer_key", "discount_pct").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("net_sales").alias("_net"), F.sum("profit").alias("_profit")
+    )
+    levels = per_customer.join(segments.select("customer_key", "customer_segment"), "customer_key").groupBy("customer_segment", "discount_pct").agg(
+        F.sum("_n").alias("total_orders"), F.sum("_net").alias("_net"), F.sum("_profit").alias("_profit")
+    )
+    measured = levels.select(
+        "customer_segment",
+        "discount_pct",
+        "total_orders",
+        ratio2("_net", "total_orders").alias("avg_order_value"),
+        ratio2("_profit", "total_orders").alias("avg_profit_per_order"),
+        pct("_profit", "_net").alias("profit_margin_pct"),
+    )
+    best = F.max_by(F.struct("*"), F.struct("avg_profit_per_order", -F.col("discount_pct")))
+    undiscounted = F.max(F.when(F.col("discount_pct") == 0, F.col("avg_profit_per_order")))
+    return (
+        measured.groupBy("customer_segment")
+        .agg(best.alias("_best"), undiscounted.alias("undiscounted_profit_per_order"))
+        .select(
+            "customer_segment",
+            F.col("_best.discount_pct").alias("best_discount_pct"),
+            *[f"_best.{c}" for c in ("total_orders", "avg_order_value", "avg_profit_per_order", "profit_margin_pct")],
+            "undiscounted_profit_per_order",
+            money(F.col("_best.avg_profit_per_order") - F.col("undiscounted_profit_per_order")).alias("profit_gain_per_order"),
+        )
+    )
+
+
+FEWEST_CUSTOMERS = 30
+
+
+def discount_margin_confidence(clean: DataFrame) -> DataFrame:
+    """Each discount level's profit margin and its change from no discount, with 95% ranges over customers.
+
+    A customer's orders stand or fall together, so the ranges come from each
+    customer's share in the error of the margin.
+    """
+    cells = clean.groupBy("discount_pct", "customer_key").agg(
+        F.sum("profit").cast("double").alias("_p"), F.sum("net_sales").cast("double").alias("_n"), F.count(F.lit(1)).alias("_orders")
+    ).checkpoint(eager=True)
+    levels = cells.groupBy("discount_pct").agg(
+        F.sum("_orders").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_customers"),
+        F.try_divide(100 * F.sum("_p"), F.sum("_n")).alias("profit_margin_pct"),
+        F.sum("_n").alias("_net"),
+    )
+    errors = cells.join(levels.select("discount_pct", "profit_margin_pct", "_net"), "discount_pct").select(
+        "discount_pct", "customer_key", F.try_divide(100 * F.col("_p") - F.col("profit_margin_pct") * F.col("_n"), F.col("_net")).alias("_e")
+    )
+    none = errors.where("discount_pct = 0").select("customer_key", F.col("_e").alias("_e0"))
+    spread = errors.join(none, "customer_key", "left").groupBy("discount_pct").agg(
+        F.sum(F.col("_e") ** 2).alias("_ee"), F.sum(F.col("_e") * F.coalesce("_e0", F.lit(0.0))).alias("_both")
+    )
+    base = levels.where("discount_pct = 0").agg(F.max("profit_margin_pct").alias("_m0")).crossJoin(none.agg(F.sum(F.col("_e0") ** 2).alias("_ee0")))
+    change = F.when(F.col("discount_pct") != 0, F.col("profit_margin_pct") - F.col("_m0"))
+    reach = 1.96 * F.sqrt(F.greatest(F.col("_ee") + F.col("_ee0") - 2 * F.col("_both"), F.lit(0.0)))
+    finding = F.when(F.col("change_low").isNull(), None).when(F.col("total_customers") < FEWEST_CUSTOMERS, "too few").when(F.col("change_low") > 0, "higher")
+    return levels.join(spread, "discount_pct").crossJoin(F.broadcast(base)).select(
+        "discount_pct",
+        "total_orders",
+        "total_customers",
+        "profit_margin_pct",
+        (F.col("profit_margin_pct") - 1.96 * F.sqrt("_ee")).alias("margin_low"),
+        (F.col("profit_margin_pct") + 1.96 * F.sqrt("_ee")).alias("margin_high"),
+        change.alias("margin_change"),
+        (change - reach).alias("change_low"),
+        (change + reach).alias("change_high"),
+    ).withColumn("finding", finding.when(F.col("change_high") < 0, "lower").otherwise("unclear"))

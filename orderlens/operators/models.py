@@ -64,14 +64,14 @@ def _nearest(centres: list[list[float]], columns: list[str]) -> Column:
     return best
 
 
-def kmeans_fixed_point(points: DataFrame, columns: list[str], k: int, seed: int = 7, max_iter: int = 2000, max_rounds: int = 100) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, columns: list[str], k: int, seed: int = 7, max_iter: int = 2000) -> DataFrame:
     """Cluster label per point, at a fixed point of Lloyd's algorithm.
 
     MLlib's k-means (k-means|| start, distributed Lloyd steps) runs on the
-    cached feature vectors with zero tolerance, so it stops only when no
-    centre moves.  Further Lloyd rounds as DataFrame jobs (assign to the
-    nearest of k broadcast centres, average per cluster) then confirm, or
-    finish, the fixed point: every centre is the mean of its members and every
+    cached feature vectors with zero tolerance, for at most ``max_iter``
+    rounds.  Further Lloyd rounds as DataFrame jobs (assign to the
+    nearest of k broadcast centres, average per cluster) then go on until
+    nothing moves, which is the fixed point: every centre is the mean of its members and every
     point sits at a nearest centre.  Empty clusters keep their centre.
     """
     vectors = (
@@ -85,7 +85,8 @@ def kmeans_fixed_point(points: DataFrame, columns: list[str], k: int, seed: int
         centres = [[float(v) for v in c] for c in model.clusterCenters()]
         while len(centres) < k:
             centres.append(list(centres[-1]))
-        for _ in range(max_rounds):
+        moved = True
+        while moved:
             assigned = vectors.withColumn("cluster", _nearest(centres, columns))
             means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in columns]).collect()
             moved = False
@@ -96,8 +97,6 @@ def kmeans_fixed_point(points: DataFrame, columns: list[str], k: int, seed: int
                     moved = True
                 new[row.cluster] = centre
             centres = new
-            if not moved:
-                break
     finally:
         vectors.unpersist()
     return points.select("customer_key", _nearest(centres, columns).cast("int").alias("cluster"))
@@ -277,6 +276,8 @@ def margin_baseline(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 def history_end(clean: DataFrame, window: int = 3) -> DataFrame:
     """One row: the latest month index that ends a run of ``window + 1`` consecutive months with orders.
 
+    Where no run is that long, it is the end of the longest, the later on a tie.
+
     A stray order dated far in the future or past is not a month of history;
     the window runs over one row per month, a calendar-bounded frame.
     """
@@ -284,7 +285,7 @@ def history_end(clean: DataFrame, window: int = 3) -> DataFrame:
     w = Window.orderBy("_m")
     runs = months.withColumn("_run", F.col("_m") - F.row_number().over(w))
     sized = runs.withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy("_run").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)))
-    return sized.filter(F.col("_len") >= window + 1).agg(F.max("_m").alias("_last"))
+    return sized.agg(F.max_by("_m", F.struct(F.least("_len", F.lit(window + 1)), "_m")).alias("_last"))
 
 
 def next_month_revenue_forecast(clean: DataFrame, window: int = 3) -> DataFrame:

@@ -75,7 +75,7 @@ def month_over_month_growth(clean: DataFrame) -> DataFrame:
     """Change in orders, net revenue and margin against the calendar month before."""
     months = monthly_sales_trend(clean).select(
         "order_month_year", "total_orders", "net_revenue_after_discount", "profit_margin_pct"
-    )
+    ).checkpoint(eager=True)
     prev = months.select(
         F.col("order_month_year").alias("_prev_month"),
         F.col("total_orders").alias("_prev_orders"),
@@ -101,7 +101,7 @@ def year_over_year_by_category(clean: DataFrame) -> DataFrame:
     """Net revenue and margin per category and month against the same month a year earlier."""
     cells = clean.groupBy("category", "order_year", "order_month").agg(
         F.sum("net_sales").alias("_net"), F.sum("profit").alias("_profit")
-    )
+    ).checkpoint(eager=True)
     prior = cells.select(
         F.col("category").alias("_p_category"),
         (F.col("order_year") + 1).alias("_p_year"),

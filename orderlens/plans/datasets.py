@@ -7,6 +7,9 @@ projection of them, so the fourteen outputs share their expensive parts.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,16 @@ VIEW_NAMES = [
 ]
 
 
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "",
+    "emptyValue": '""',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def build_datasets(clean: DataFrame) -> dict[str, DataFrame]:
     """All fourteen datasets, keyed by view name, from one clean order table."""
     segs = segments.customer_segments(clean)
@@ -58,6 +71,34 @@ def register_views(datasets: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def publish_tables(datasets: dict[str, DataFrame], out_dir: str) -> None:
+    """Publish each dataset in the session's catalog, where other sessions and applications find it by name.
+
+    Every run writes new files under ``out_dir`` and then points the names at
+    them, so a reader never sees a half-written dataset.  The names last as long
+    as the catalog does: use a session with a persistent one.
+    """
+    run = uuid.uuid4().hex
+    for name, df in datasets.items():
+        path = f"{out_dir.rstrip('/')}/{name}/{run}"
+        df.write.parquet(path)
+        spark = df.sparkSession
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
+def published_columns(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Per published dataset and column: rows and filled values, as another session reads them."""
+    other = spark.newSession()
+    counted = []
+    for name in names:
+        columns = other.table(name).columns
+        row = other.table(name).agg(F.count(F.lit(1)).alias("row_count"), *[F.count(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)])
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("filled_count")) for i, c in enumerate(columns)]))
+        counted.append(row.select(F.lit(name).alias("view_name"), "row_count", cells.alias("_c")).select("view_name", "_c.column_name", "row_count", "_c.filled_count"))
+    return reduce(DataFrame.unionByName, counted)
+
+
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """One row per view: its name and the rows a SQL count over it returns."""
     counts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}") for n in names]
@@ -70,7 +111,8 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 def export_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write each dataset to ``out_dir/<view name>`` (replacing it) and count what was written.
 
-    CSV gets a header row and writes NULL as an empty field.
+    CSV follows RFC 4180: a header row, values as they are with their outer
+    white space, quotes doubled.  NULL is an empty field, an empty text ``""``.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError("format must be parquet or csv")
@@ -80,8 +122,8 @@ def export_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "pa
         path = f"{out_dir.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite")
         if fmt == "csv":
-            writer.option("header", "true").option("nullValue", "").csv(path)
-            back = spark.read.option("header", "true").csv(path)
+            writer.options(**CSV_OPTIONS).csv(path)
+            back = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
         else:
             writer.parquet(path)
             back = spark.read.parquet(path)

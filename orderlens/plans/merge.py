@@ -9,16 +9,21 @@ from the stored rows on read with the same projection as ``clean_orders``.
 
 Layout under ``store_dir``:
 
-* ``orders/order_bucket=B`` - winning raw rows, hash-bucketed by order id, so
-  a batch rewrites only the buckets its orders fall in;
-* ``loaded/batch=ID`` and ``quarantine/batch=ID`` - rows loaded and lines
-  rejected by each batch;
-* ``applied`` - the ledger of (file, delivery) pairs applied, written last:
-  a batch that stopped before its ledger entry is simply run again.
+* ``orders/batch=B/order_range=R`` - winning raw rows of the order-id ranges
+  that a batch touched; ranges have a fixed width, so there are more of them as
+  orders grow and a nightly batch rewrites only those its orders fall in;
+* ``loaded/batch=B`` and ``quarantine/batch=B`` - rows loaded and lines rejected;
+* ``applied`` - the ledger of (file, delivery) pairs with their batch and the
+  ranges it rewrote.
+
+The ledger entry commits a batch.  Files of older batches are never touched, so
+a batch that stops before its entry changes nothing and is simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,31 +31,42 @@ from orderlens.operators.cleaning import deduplicate_orders, enrich_orders, norm
 from orderlens.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from orderlens.session import checkpoint_dir
 from orderlens.sources.order_files import parse_order_files
+from orderlens.sources.tables import read_if_written
 
-DEFAULT_BUCKETS = 64
+RANGE_IDS = 1_000_000
 
 
 def _path(store_dir: str, part: str) -> str:
     return f"{store_dir.rstrip('/')}/{part}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+def applied_files(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The ledger of applied (file_name, delivered_at) pairs."""
+    return read_if_written(spark, _path(store_dir, "applied"))
 
 
-def order_bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+def current_ranges(spark: SparkSession, store_dir: str) -> dict[int, str]:
+    """The committed batch that holds each order-id range."""
+    ledger = applied_files(spark, store_dir)
+    if ledger is None:
+        return {}
+    written = ledger.select("batch", "turn", F.explode("ranges").alias("order_range")).distinct()
+    return {r.order_range: r.batch for r in written.groupBy("order_range").agg(F.max_by("batch", "turn").alias("batch")).collect()}
 
 
-def applied_files(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The ledger of applied (file_name, delivered_at) pairs."""
-    return _read_or_none(spark, _path(store_dir, "applied"))
+def _stored(spark: SparkSession, store_dir: str, ranges: dict[int, str]) -> DataFrame:
+    paths = [_path(store_dir, f"orders/batch={batch}/order_range={r}") for r, batch in ranges.items()]
+    return spark.read.schema(RAW_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], RAW_SCHEMA)
+
+
+def parse_deliveries(lines: DataFrame) -> DataFrame:
+    """``parse_order_files`` for every delivery by itself, also of files delivered more than once."""
+    mark = "\x1f"
+    each = lines.withColumn("file_name", F.concat("file_name", F.lit(mark), F.unix_micros("delivered_at").cast("string")))
+    return parse_order_files(each).withColumn("file_name", F.expr(f"substring_index(file_name, '{mark}', size(split(file_name, '{mark}')) - 1)"))
 
 
-def apply_order_files(lines: DataFrame, store_dir: str, buckets: int = DEFAULT_BUCKETS) -> str | None:
+def apply_order_files(lines: DataFrame, store_dir: str, range_ids: int = RANGE_IDS) -> str | None:
     """Apply every file delivery in ``lines`` not yet in the ledger; returns the batch id.
 
     Returns None when nothing is pending (a rerun is a no-op).
@@ -58,54 +74,40 @@ def apply_order_files(lines: DataFrame, store_dir: str, buckets: int = DEFAULT_B
     spark = lines.sparkSession
     checkpoint_dir(spark)
     ledger = applied_files(spark, store_dir)
-    pending = lines
+    pending, turn = lines, 0
     if ledger is not None:
         pending = lines.join(ledger.select("file_name", "delivered_at").distinct(), ["file_name", "delivered_at"], "left_anti")
+        turn = ledger.agg(F.max("turn")).first()[0] + 1
     pending = pending.checkpoint(eager=True)
-    stats = pending.agg(F.max("delivered_at").alias("last"), F.count(F.lit(1)).alias("n")).first()
-    if not stats.n:
+    if pending.isEmpty():
         return None
-    batch = f"{stats.last:%Y%m%dT%H%M%S%f}-{stats.n}"
+    batch = uuid.uuid4().hex
 
-    parsed = parse_order_files(pending).checkpoint(eager=True)
+    parsed = parse_deliveries(pending).checkpoint(eager=True)
     loaded = parsed.filter(F.col("reason").isNull()).select(*RAW_COLUMNS, "file_name", "line_number", "delivered_at")
-    loaded.write.mode("overwrite").parquet(_path(store_dir, f"loaded/batch={batch}"))
-    parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "delivered_at", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(_path(store_dir, f"quarantine/batch={batch}"))
+    loaded.write.parquet(_path(store_dir, f"loaded/batch={batch}"))
+    rejected = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_number", "delivered_at", "line", "reason")
+    rejected.write.parquet(_path(store_dir, f"quarantine/batch={batch}"))
 
-    incoming = valid_orders(loaded.select(*RAW_COLUMNS)).withColumn("order_bucket", order_bucket(buckets))
-    touched = sorted(r.order_bucket for r in incoming.select("order_bucket").distinct().collect())
+    order_range = F.floor(F.col("order_id") / range_ids).cast("bigint").alias("order_range")
+    incoming = valid_orders(loaded.select(*RAW_COLUMNS))
+    touched = sorted(r.order_range for r in incoming.select(order_range).distinct().collect())
     if touched:
-        current = _read_or_none(spark, _path(store_dir, "orders"))
-        merged_input = incoming
-        if current is not None:
-            merged_input = incoming.unionByName(
-                current.filter(F.col("order_bucket").isin(touched)).select(*RAW_COLUMNS, "order_bucket")
-            )
-        best = deduplicate_orders(merged_input).checkpoint(eager=True)
-        (
-            best.repartition("order_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_bucket")
-            .parquet(_path(store_dir, "orders"))
-        )
-
-    pending.select("file_name", "delivered_at").distinct().withColumn("batch", F.lit(batch)).write.mode("append").parquet(
-        _path(store_dir, "applied")
-    )
+        held = {r: b for r, b in current_ranges(spark, store_dir).items() if r in set(touched)}
+        best = deduplicate_orders(incoming.unionByName(_stored(spark, store_dir, held)))
+        placed = best.select(*RAW_COLUMNS, order_range).repartition("order_range")
+        placed.write.partitionBy("order_range").parquet(_path(store_dir, f"orders/batch={batch}"))
+
+    entry = pending.select("file_name", "delivered_at").distinct()
+    entry = entry.select("*", F.lit(batch).alias("batch"), F.lit(turn).alias("turn"), F.lit(touched).cast("array<bigint>").alias("ranges"))
+    entry.coalesce(1).write.mode("append").parquet(_path(store_dir, "applied"))
     return batch
 
 
 def read_merged_orders(spark: SparkSession, store_dir: str) -> DataFrame:
     """The merged table as clean orders (one row per order id)."""
-    rows = _read_or_none(spark, _path(store_dir, "orders"))
-    if rows is None:
-        rows = spark.createDataFrame([], RAW_SCHEMA)
-    raw = rows.select([F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
-    return enrich_orders(normalize_orders(raw)).select(*CLEAN_COLUMNS)
+    return enrich_orders(normalize_orders(_stored(spark, store_dir, current_ranges(spark, store_dir)))).select(*CLEAN_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    return _read_or_none(spark, _path(store_dir, "quarantine"))
+    return read_if_written(spark, _path(store_dir, "quarantine"))

@@ -3,7 +3,7 @@
 Orders are written partitioned by ``order_month_year`` (date lookups prune
 whole folders), range-partitioned and sorted by category, discount and order id
 (row-group min/max statistics then skip most of a file for those filters),
-with Parquet bloom filters on ``order_id`` and ``customer_name`` for point
+with Parquet bloom filters on ``order_id`` and ``customer_key`` for point
 lookups.
 
 Each write goes to a new version folder and becomes visible only when its
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import customer_key
 from orderlens.schema import CLEAN_COLUMNS
+from orderlens.sources.tables import read_if_written
 
-BLOOM_COLUMNS = ["order_id", "customer_name"]
+BLOOM_COLUMNS = ["order_id", "customer_key"]
 
 # Files are range-partitioned and sorted on this key: a busy month spreads over
 # many evenly sized files, each sorted for row-group skipping.
@@ -38,9 +39,8 @@ def _version_dir(store_dir: str, version: str) -> str:
 
 def current_version(spark: SparkSession, store_dir: str) -> str | None:
     """The latest committed version, or None for an empty store."""
-    try:
-        marks = spark.read.parquet(_commits(store_dir))
-    except Exception:
+    marks = read_if_written(spark, _commits(store_dir))
+    if marks is None:
         return None
     row = marks.agg(F.max_by("version", "committed_at").alias("v")).first()
     return row.v if row else None
@@ -74,12 +74,17 @@ def read_order_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(_version_dir(store_dir, version)).select(*CLEAN_COLUMNS)
 
 
-def lookup_orders(store: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Clean orders whose id is in ``order_ids`` (a frame with an ``order_id`` column).
+def lookup_orders(store: DataFrame, order_ids: DataFrame | list[int]) -> DataFrame:
+    """Clean orders whose id is in ``order_ids``, a list or a frame with an ``order_id`` column.
+
+    A list becomes a filter of the scan, which skips files by their statistics
+    and bloom filters.
 
     A semi-join returns each stored order once however often its id is
     asked for; ids without a clean order give no row.
     """
+    if isinstance(order_ids, list):
+        return store.filter(F.col("order_id").isin(order_ids))
     return store.join(order_ids.select("order_id").distinct(), "order_id", "left_semi")
 
 

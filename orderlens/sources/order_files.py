@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +29,9 @@ _FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
 # A whole (comma-prefixed) line made only of well-formed fields.
 _LINE = r'^(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))*+$'
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def header_key(name: Column) -> Column:
@@ -175,6 +175,37 @@ def load_order_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Text lines of every file in ``folder`` and its subfolders, as ``parse_order_files`` takes them.
+
+    Only line feeds end a line.  Large files are read in parts, so line numbers
+    only tell the header (1) from the rest (2); ``file_name`` is the path within
+    the folder and ``delivered_at`` the time the file was last changed.
+    """
+    root = folder.rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder).select(
+        F.substring(path, F.locate(root, path) + len(root), F.length(path)).alias("file_name"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("_place"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("line"),
+    )
+    first = lines.groupBy("file_name").agg(F.min("_place").alias("_first"))
+    return lines.join(first, "file_name").select(
+        "file_name", F.when(F.col("_place") == F.col("_first"), 1).otherwise(2).alias("line_number"), "delivered_at", "line"
+    )
+
+
+def import_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw order rows of all CSV files in a folder, with the file each came from."""
+    return load_order_files(read_csv_folder(spark, folder)).drop("line_number")
+
+
+def rejected_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of a folder's CSV files that do not load, with file and reason."""
+    return rejected_file_lines(read_csv_folder(spark, folder)).drop("line_number")
+
+
 def rejected_file_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: data lines that did not load, with file, line number and reason."""
     return (

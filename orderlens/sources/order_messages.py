@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from orderlens.schema import RAW_COLUMNS, RAW_SCHEMA
 from orderlens.sources.order_files import once
 
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DIGITS = r"^[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _WHOLE_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 

@@ -7,6 +7,7 @@ inferred and column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def raw_orders(df: DataFrame) -> DataFrame:
     """Project any frame with the 14 raw columns onto the typed raw schema."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])

@@ -37,6 +37,7 @@ from orderlens.functions.text import customer_key
 from orderlens.operators.cleaning import enrich_orders, normalize_orders, valid_orders
 from orderlens.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from orderlens.sources.order_messages import parse_order_messages
+from orderlens.sources.tables import read_if_written
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -161,9 +162,8 @@ class OrderLogIngest:
 
     def clean_orders(self, spark: SparkSession) -> DataFrame:
         """The clean order table: each order id's current winner (its deltas net to one)."""
-        try:
-            deltas = self.deltas(spark)
-        except Exception:
+        deltas = read_if_written(spark, self.path("deltas"))
+        if deltas is None:
             return enrich_orders(normalize_orders(spark.createDataFrame([], RAW_SCHEMA))).select(*CLEAN_COLUMNS)
         current = deltas.groupBy(*RAW_COLUMNS).agg(F.sum("sign").alias("_n")).filter(F.col("_n") > 0).drop("_n")
         raw = current.select([F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
