@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 END_OF_DOCUMENT = 2
 REMEMBERED = 800_000
@@ -28,6 +28,18 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)}
 
 
+class Remembered(dict):
+    """Values by key, each made when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
 class ChunkEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers.
 
@@ -44,8 +56,8 @@ class ChunkEncoder:
         self.runs = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+" if keeps_space else f"[^{_WHITE}]+").findall
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.characters = byte_characters()
-        self.known: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
+        self.known = Remembered(self._chunk)
+        self.spaced = Remembered(lambda word: self.known[" " + word])
         self.line_feed = self._whole("\n")
 
     @classmethod
@@ -59,28 +71,16 @@ class ChunkEncoder:
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, letters: str) -> bytes:
-        """Ids of a word of plain letters, perhaps after a space."""
-        ids = self.known.get(letters)
-        if ids is None:
-            text = letters if self.keeps_space else letters.lower()
-            text = text.encode().decode("latin-1").translate(self.characters)
-            ids = self.known[letters] = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
-        return ids
-
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a run without inner white space, perhaps after a space."""
-        ids = self.known.get(chunk)
-        if ids is None:
-            space = chunk[:1] == " "
-            plain = _PLAIN_WORD(chunk, int(space))
-            if plain is None:
-                ids = self._whole(chunk)
-            else:
-                marks = plain[2]
-                ids = self._word(chunk[: len(chunk) - len(marks)]) + (self._chunk(marks) if marks else b"")
-            self.known[chunk] = ids
-        return ids
+        plain = _PLAIN_WORD(chunk, int(chunk[:1] == " "))
+        if plain is None:
+            return self._whole(chunk)
+        if plain[2]:
+            return self.known[chunk[: -len(plain[2])]] + self.known[plain[2]]
+        text = chunk if self.keeps_space else chunk.lower()
+        text = text.encode().decode("latin-1").translate(self.characters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
 
     def _lines(self, text: str) -> bytes:
         """Ids of a text whose words have one space or line feed between them; KeyError for any other."""
@@ -89,15 +89,9 @@ class ChunkEncoder:
             first, *rest = line.split(" ")
             if not first or "" in rest or first[0].isspace() or line[-1].isspace():
                 raise KeyError
-            found.append(self._chunk(first) + b"".join(map(self._after_space, rest)))
+            found.append(self.known[first] + b"".join(map(self.spaced.__getitem__, rest)))
         return self.line_feed.join(found)
 
-    def _after_space(self, word: str) -> bytes:
-        ids = self.spaced.get(word)
-        if ids is None:
-            ids = self.spaced[word] = self._chunk(" " + word)
-        return ids
-
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text is empty and has none."""
         found = []
@@ -110,12 +104,12 @@ class ChunkEncoder:
                 found.append(self._whole(text))
             elif not self.keeps_space:
                 odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
-                found.append(b"".join(map(self._chunk, self.runs(text) if odd else text.split())))
+                found.append(b"".join(map(self.known.__getitem__, self.runs(text) if odd else text.split())))
             else:
                 try:
                     found.append(self._lines(text))
                 except KeyError:
-                    found.append(b"".join(map(self._chunk, self.runs(text))))
+                    found.append(b"".join(map(self.known.__getitem__, self.runs(text))))
         return found
 
 
