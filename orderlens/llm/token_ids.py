@@ -18,7 +18,7 @@ END_OF_DOCUMENT = 2
 REMEMBERED = 800_000
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_PLAIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,!?;:]*)").fullmatch
+_PLAIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@[-`{-~]*)").fullmatch
 
 
 def byte_characters() -> dict[int, str]:
@@ -56,8 +56,9 @@ class ChunkEncoder:
         self.runs = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+" if keeps_space else f"[^{_WHITE}]+").findall
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.characters = byte_characters()
+        self.tokenize = self.tokenizer.model.tokenize
         self.known = Remembered(self._chunk)
-        self.spaced = Remembered(lambda word: self.known[" " + word])
+        self.spaced = Remembered(lambda word: self._chunk(" " + word))
         self.line_feed = self._whole("\n")
 
     @classmethod
@@ -76,11 +77,13 @@ class ChunkEncoder:
         plain = _PLAIN_WORD(chunk, int(chunk[:1] == " "))
         if plain is None:
             return self._whole(chunk)
-        if plain[2]:
-            return self.known[chunk[: -len(plain[2])]] + self.known[plain[2]]
-        text = chunk if self.keeps_space else chunk.lower()
-        text = text.encode().decode("latin-1").translate(self.characters)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        word, marks = plain.groups()
+        if marks:
+            return (self.spaced if chunk[0] == " " else self.known)[word] + self.known[marks]
+        text = chunk if self.keeps_space else word.lower()
+        if text[0] == " " or not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.characters)
+        return array("I", [t.id for t in self.tokenize(text)]).tobytes()
 
     def _lines(self, text: str) -> bytes:
         """Ids of a text whose words have one space or line feed between them; KeyError for any other."""
