@@ -58,7 +58,7 @@ class ChunkEncoder:
         self.characters = byte_characters()
         self.tokenize = self.tokenizer.model.tokenize
         self.known = Remembered(self._chunk)
-        self.spaced = Remembered(lambda word: self._chunk(" " + word))
+        self.spaced = Remembered(self._spaced_chunk)
         self.line_feed = self._whole("\n")
 
     @classmethod
@@ -74,6 +74,8 @@ class ChunkEncoder:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a run without inner white space, perhaps after a space."""
+        if chunk.isalpha() and chunk.isascii():
+            return self._letters(chunk if self.keeps_space else chunk.lower())
         plain = _PLAIN_WORD(chunk, int(chunk[:1] == " "))
         if plain is None:
             return self._whole(chunk)
@@ -81,16 +83,25 @@ class ChunkEncoder:
         if marks:
             return (self.spaced if chunk[0] == " " else self.known)[word] + self.known[marks]
         text = chunk if self.keeps_space else word.lower()
-        if text[0] == " " or not text.isascii():
-            text = text.encode().decode("latin-1").translate(self.characters)
+        return self._letters(text.encode().decode("latin-1").translate(self.characters))
+
+    def _spaced_chunk(self, word: str) -> bytes:
+        if word.isalpha() and word.isascii():
+            return self._letters(self.characters[32] + word)
+        return self._chunk(" " + word)
+
+    def _letters(self, text: str) -> bytes:
+        """Ids of letters, perhaps after a space, in the characters by which the vocabulary writes bytes."""
         return array("I", [t.id for t in self.tokenize(text)]).tobytes()
 
     def _lines(self, text: str) -> bytes:
         """Ids of a text whose words have one space or line feed between them; KeyError for any other."""
         found = []
+        if "  " in text:
+            raise KeyError
         for line in text.split("\n"):
             first, *rest = line.split(" ")
-            if not first or "" in rest or first[0].isspace() or line[-1].isspace():
+            if not first or first[0].isspace() or line[-1].isspace():
                 raise KeyError
             found.append(self.known[first] + b"".join(map(self.spaced.__getitem__, rest)))
         return self.line_feed.join(found)
