@@ -19,7 +19,7 @@ ODD_TEXTS = [None, "", " ", "a", "A b  c\n\n d\t e ", "word, word. naïve Über
 def test_ids_equal_those_of_the_library(name, keeps_space):
     encoder = ChunkEncoder(read_vocabulary(vocabulary_path(name)), keeps_space)
     draw = random.Random(1)
-    texts = ODD_TEXTS + ["".join(draw.choices("abcZéΣ́.,'!19 \n\t\r\x1f\x85\xa0 \U0001f600", k=30)) for _ in range(2000)]
+    texts = ODD_TEXTS + ["".join(draw.choices("abcZéΣ́.,'!#$-_(<|^19 \n\t\r\x1f\x85\xa0 \U0001f600", k=30)) for _ in range(2000)]
     wanted = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [w.ids for w in wanted]
 
