@@ -127,6 +127,30 @@ def test_language_model_counts_and_learns_from_pairs(spark):
     assert sum(scored[i].score - scored[i].base_score for i in unseen) > 0.2 * 50 * len(unseen)
 
 
+def test_language_model_keeps_every_pair_of_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 20_000)  # several blocks and parts
+    monkeypatch.setattr(language_model, "PART_TOKENS", 10_000)
+    draw = random.Random(8)
+    train = [(i, " ".join(draw.choices(WORDS, k=2000))) for i in range(120)]
+    train += [(200 + i, "rareone raretwo") for i in range(2)]  # under 1e-5 of all tokens
+    texts = [(0, "rareone raretwo"), (1, "raretwo rareone"), (2, train[5][1]), (3, None)]
+    model, counts = language_model.train(frame(spark, train), frame(spark, train[::4] + train[-1:]))
+    scored = {r.doc_id: r for r in language_model.score(frame(spark, texts), model, counts).collect()}
+    seen, pairs = Counter(), Counter()
+    for _, text in train:
+        own = [b"", *words(text), b""]
+        seen.update(own[1:])
+        pairs.update(zip(own, own[1:]))
+    for doc_id, text in texts:
+        own, total = [b"", *words(text), b""], 0
+        for before, word in zip(own, own[1:]):
+            weight = model.weight[int(math.log2(seen[before]))]
+            chance = (seen[word] + 0.5) / (sum(seen.values()) + 0.5 * (len(seen) + 1))
+            total += math.log10((1 - weight) * chance + weight * pairs[before, word] / seen[before])
+        assert scored[doc_id].score == pytest.approx(total)
+    assert scored[0].score > scored[1].score + 1
+
+
 def test_quality_ranking_on_held_out_labels(spark, sf_dir):
     rows = quality_ranking.quality_scores(spark, sf_dir).collect()
     labels = {r.doc_id: r.quality for r in spark.read.parquet(os.path.join(sf_dir, "labels.parquet")).collect()}
