@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
+from orderlens.llm.word_arrays import mix
 from orderlens.operators.graph import connected_components
 from orderlens.sources.tables import read_table
 
@@ -51,8 +52,16 @@ def block_budget(size: int, cosine: float) -> tuple[int, float]:
     return blocks, (2 - 2 * cosine) / blocks + SLACK
 
 
+def cut_dimensions(largest: int) -> int:
+    """How many dimensions of a block to cut for a label of ``largest`` vectors."""
+    return min(BLOCK, max(0, math.ceil(math.log(max(largest, 1) / CELL_VECTORS, 3))))
+
+
 def place_vectors(vectors: np.ndarray, cut: int, cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(block, rows, cells, moved) of every cell that a vector is sent to; bits of ``moved`` tell where it is a guest."""
+    """(block, rows, cells, moved) of every cell that a vector is sent to; bits of ``moved`` tell where it is a guest.
+
+    A cell is named by a hash of the vectors' size and all its coordinates.
+    """
     size = vectors.shape[1]
     blocks, budget = block_budget(size, cosine)
     radius = math.sqrt(budget)
@@ -60,15 +69,15 @@ def place_vectors(vectors: np.ndarray, cut: int, cosine: float) -> Iterator[tupl
     turned = units(vectors) @ rotation(size)
     for block in range(blocks):
         part = turned[:, block * BLOCK : min(block * BLOCK + max(cut, 0), (block + 1) * BLOCK, size)]
-        rows, cells, moved = np.arange(len(part)), np.zeros(len(part), np.int64), np.zeros(len(part), np.int32)
+        rows, cells, moved = np.arange(len(part)), mix(np.full(len(part), size, np.uint64)), np.zeros(len(part), np.int32)
         for d in range(part.shape[1]):
             scaled = part[rows, d] / width
             home = np.floor(scaled).astype(np.int64)
             near = scaled - home >= 1 - radius / width
             rows = np.append(rows, rows[near])
-            cells = np.append(cells * 1024 + home + 512, cells[near] * 1024 + home[near] + 513)
+            cells = mix(np.append(cells, cells[near]) + np.append(home, home[near] + 1).view(np.uint64))
             moved = np.append(moved, moved[near] | 1 << d)
-        yield block, rows, cells, moved
+        yield block, rows, cells.view(np.int64), moved
 
 
 def links_between(a: np.ndarray, b: np.ndarray, moved_a: np.ndarray, moved_b: np.ndarray, block: int, cosine: float) -> np.ndarray:
@@ -130,7 +139,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     usable = vectors.where(sound)
     classes = tables.keep(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vector-classes")
     largest = classes.groupBy("label", F.size("embedding").alias("size")).count().agg(F.max("count")).first()[0] or 0
-    cut = min(BLOCK, max(0, math.ceil(math.log(max(largest, 1) / CELL_VECTORS, 3))))
+    cut = cut_dimensions(largest)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +150,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
                 for block, rows, cells, moved in place_vectors(flat[starts[own][:, None] + np.arange(size)], cut, cosine):
-                    columns = (labels[own[rows]], ids[own[rows]], np.full(len(rows), block, np.int32), cells * 4096 + int(size) % 4096, moved)
+                    columns = (labels[own[rows]], ids[own[rows]], np.full(len(rows), block, np.int32), cells, moved)
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in PLACED.split(", ")])
 
     placed = tables.keep(classes.select("label", "vec_id", "embedding").mapInArrow(place, PLACED), "vector-cells")

@@ -105,6 +105,17 @@ def test_urls_follow_rules_then_templates(spark):
     assert all((rows[i].host, rows[i].path, rows[i].rule) == ("", "", None) for i in (65, 66, 67))
 
 
+@pytest.mark.parametrize("cut", [7, 8])
+def test_vector_links_count_once_in_cells_of_many_dimensions(spark, monkeypatch, cut):
+    monkeypatch.setattr(vector_links, "cut_dimensions", lambda largest: cut)
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.standard_normal((60, 16)), 4, axis=0) + 0.1 * draw.standard_normal((240, 16))
+    unit = vector_links.units(vectors)
+    wanted = (unit @ unit.T >= vector_links.COSINE).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert {r.vec_id: r.n_links for r in vector_links.link_vectors(table).collect()} == dict(enumerate(wanted.tolist()))
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "CELL_VECTORS", 20)  # many cells and parts
     draw = np.random.default_rng(4)
