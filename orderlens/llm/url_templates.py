@@ -22,7 +22,6 @@ from orderlens.llm import tables
 from orderlens.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TREE_LEVELS = 4
 SAME_WITHIN = 2.0
 PRIOR_PAGES = 10.0
 RULES = (
@@ -65,25 +64,36 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """Merge the branches of each host's path tree.
+    """Merge the branches of each host's path tree, down to its deepest level.
 
     ``paths`` has host, shape (segments), labelled and bad (counts of pages).
-    Returns host, shape and template (segments).  Levels below TREE_LEVELS keep
-    their own segments.
+    Returns host, shape, template (segments), labelled and bad.  A path that is
+    alone below a node has no siblings to differ from, so all its further
+    segments become wildcards at once.
     """
-    merged = paths.withColumn("template", F.col("shape"))
-    for level in range(1, TREE_LEVELS + 1):
-        merged = tables.keep(merged.withColumn("_up", F.slice("template", 1, level - 1)).withColumn("_own", F.get("template", F.lit(level - 1))), "path-tree")
-        branches = merged.where("_own IS NOT NULL").groupBy("host", "_up", "_own").agg(F.sum("labelled").alias("_n"), F.sum("bad").alias("_bad"))
-        nodes = branches.groupBy("host", "_up").agg(F.sum("_n").alias("_all"), F.sum("_bad").alias("_all_bad"))
+    settled, level = [], 0
+    merged = paths.withColumn("template", F.col("shape")).withColumn("_settled", F.size("shape") == 0)
+    while True:
+        merged = tables.keep(merged, "path-tree")
+        settled.append(merged.where("_settled").drop("_settled"))
+        merged = merged.where("NOT _settled").drop("_settled")
+        if merged.isEmpty():
+            return reduce(DataFrame.unionByName, settled).select("host", "shape", "template", "labelled", "bad")
+        level += 1
+        merged = merged.withColumn("_up", F.slice("template", 1, level - 1)).withColumn("_own", F.get("template", F.lit(level - 1)))
+        branches = merged.groupBy("host", "_up", "_own").agg(F.sum("labelled").alias("_n"), F.sum("bad").alias("_bad"), F.count(F.lit(1)).alias("_paths"))
+        nodes = branches.groupBy("host", "_up").agg(F.sum("_n").alias("_all"), F.sum("_bad").alias("_all_bad"), (F.sum("_paths") == 1).alias("_alone"))
         share = "((_all_bad + 0.5) / (_all + 1))"
         unlike = f"abs(_bad - _n * {share}) > {SAME_WITHIN} * sqrt(_n * {share} * (1 - {share})) + 0.5"
-        apart = branches.join(nodes, ["host", "_up"]).where(unlike).select("host", "_up", "_own", F.lit(True).alias("_apart"))
-        segment = "IF(_apart, _own, '*')"
-        merged = merged.join(apart, ["host", "_up", "_own"], "left").withColumn(
-            "template", F.expr(f"IF(_own IS NULL, template, concat(_up, array({segment}), slice(template, {level + 1}, size(template))))")
-        ).drop("_up", "_own", "_apart")
-    return merged.select("host", "shape", "template", "labelled", "bad")
+        marked = branches.join(nodes, ["host", "_up"]).withColumn("_apart", F.expr(unlike)).where("_apart OR _alone")
+        marked = marked.select("host", "_up", "_own", "_apart", "_alone")
+        rest = f"IF(_alone, array_repeat('*', size(template) - {level}), slice(template, {level + 1}, size(template)))"
+        merged = (
+            merged.join(marked, ["host", "_up", "_own"], "left")
+            .withColumn("template", F.expr(f"concat(_up, array(IF(_apart, _own, '*')), {rest})"))
+            .withColumn("_settled", F.coalesce("_alone", F.lit(False)) | (F.size("template") == level))
+            .drop("_up", "_own", "_apart", "_alone")
+        )
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

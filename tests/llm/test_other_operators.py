@@ -105,6 +105,19 @@ def test_urls_follow_rules_then_templates(spark):
     assert all((rows[i].host, rows[i].path, rows[i].rule) == ("", "", None) for i in (65, 66, 67))
 
 
+def test_deep_sections_are_judged_as_a_whole(spark):
+    slugs = [a + b for a in "abcdef" for b in "uvwxyz"]
+    urls = [f"http://a.org/{top}/b/c/d/e/{slug}/{slug}" for top in ("spam", "news") for slug in slugs]
+    urls += ["http://a.org/" + "deep/" * 200, "http://a.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, i < len(slugs)) for i in range(0, 2 * len(slugs), 2)], "page_id long, bad boolean")
+    rows = {r.page_id: r for r in url_templates.judge_urls(pages, labels).collect()}
+    assert len(rows) == len(urls)
+    assert {rows[i].verdict for i in range(len(slugs))} == {"block"}
+    assert {rows[i].verdict for i in range(len(slugs), len(urls))} == {"allow"}
+    assert {rows[i].template for i in range(len(slugs))} == {"a.org/spam/*/*/*/*/*/*"}
+
+
 @pytest.mark.parametrize("cut", [7, 8])
 def test_vector_links_count_once_in_cells_of_many_dimensions(spark, monkeypatch, cut):
     monkeypatch.setattr(vector_links, "cut_dimensions", lambda largest: cut)
