@@ -6,6 +6,9 @@ words of which at most two differ hold at least one unbroken seed.  Seeds of
 the benchmark are joined with those of the documents; each hit fixes an
 alignment of an item with a document, which is then verified word by word.
 
+Short items have seeds of their own.  Of eight or nine words one may differ,
+which leaves a run of four unbroken; fewer words are one run, found as a whole.
+
 Everything is DataFrame expressions.  Every position of every document is
 hashed inside the scan's own stage; only hits leave it.
 """
@@ -22,6 +25,8 @@ MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
 SPAN = 8
 WINDOW = 13
 AGREEING = 11
+SHORT = 9
+SHORT_RUN = 4
 
 
 def words(text: Column) -> Column:
@@ -39,6 +44,13 @@ def seeds(texts: DataFrame, key: str) -> DataFrame:
     return placed.where("place IS NOT NULL").select(key, "place", F.explode(F.array(*hashes)).alias("seed"))
 
 
+def run_seeds(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
+    """(key, place, seed): the seeds of every run of ``widths`` words of each text."""
+    placed = texts.select(key, words(F.col("text")).alias("words")).select(key, "words", F.posexplode("words").alias("place", "_word"))
+    runs = [f"IF(place + {n} <= size(words), xxhash64('run', {n}, " + ", ".join(f"get(words, place + {i})" for i in range(n)) + "), NULL)" for n in widths]
+    return placed.select(key, "place", F.explode(F.expr(f"array({', '.join(runs)})")).alias("seed")).where("seed IS NOT NULL")
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds a passage of.
 
@@ -49,14 +61,22 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     agree in one alignment of the pair; one row per pair.
 
     Letter case and the kind of white space do not matter.  Null or empty texts
-    and items under eight words match nothing: so short an item is no evidence.
+    match nothing.  Items under eight words match only as a whole.
     Items with equal texts are reported each.  Rows with a null id are ignored.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct()
-    item_seeds = tables.keep(seeds(items, "item_id").withColumnRenamed("place", "item_place").distinct(), "benchmark-seeds")
+    n_words = F.size(words(F.col("text")))
+    short = items.where((n_words <= SHORT) & (words(F.col("text")) != F.array(F.lit("")))).withColumn("width", F.when(n_words < SPAN, n_words).otherwise(SHORT_RUN))
+    widths = sorted(row.width for row in short.select("width").distinct().collect())
+    item_seeds, document_seeds = seeds(items, "item_id"), seeds(documents, "doc_id")
+    for width in widths:
+        item_seeds = item_seeds.unionByName(run_seeds(short.where(F.col("width") == width), "item_id", [width]))
+    if widths:
+        document_seeds = document_seeds.unionByName(run_seeds(documents, "doc_id", widths))
+    item_seeds = tables.keep(item_seeds.withColumnRenamed("place", "item_place").distinct(), "benchmark-seeds")
     hits = (
-        seeds(documents, "doc_id")
+        document_seeds
         .join(tables.small(item_seeds), "seed")
         .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()

@@ -104,6 +104,22 @@ def test_benchmark_passages_are_found_with_changed_words(spark, changed, found):
     assert sorted(r.doc_id for r in kept.collect()) == ([2, 3, 4] if found else [1, 2, 3, 4])
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (1, 3, 7, 8, 9)}
+    texts, wanted = [], set()
+    for n, item in items.items():
+        for place in range(-1, n):  # -1: no word changed
+            copy = [w if k != place else "other" for k, w in enumerate(item)]
+            if place < 0 or n >= 8:
+                wanted.add((len(texts), n))
+            texts.append((len(texts), " ".join(["before", *copy, "after"])))
+    texts.append((len(texts), " ".join(items[3])))
+    wanted.add((len(texts) - 1, 3))
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in items.items()] + [(100, " ")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(frame(spark, [*texts, (999, "")]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted
+
+
 def test_language_model_counts_and_learns_from_pairs(spark):
     draw = random.Random(2)
     texts = []
