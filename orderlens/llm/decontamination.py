@@ -102,9 +102,15 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    leaked = tables.keep(benchmark_overlaps(documents, benchmark).select("doc_id").distinct(), "leaked-documents")
-    return documents.join(tables.small(leaked), "doc_id", "left_anti").select(documents.columns)
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Documents without an id are told apart by their text.
+    """
+    by_text = F.concat(F.lit("text "), F.sha2(F.coalesce("text", F.lit("")), 256))
+    keyed = documents.withColumn("_key", F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), by_text))
+    overlaps = benchmark_overlaps(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    leaked = tables.keep(overlaps.select(F.col("doc_id").alias("_key")).distinct(), "leaked-documents")
+    return keyed.join(tables.small(leaked), "_key", "left_anti").select(documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,13 @@ def test_short_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == wanted
 
 
+def test_documents_without_an_id_are_searched_too(spark):
+    item = " ".join(WORDS[:20])
+    documents = frame(spark, [(None, f"x {item} y"), (None, "clean"), (None, None), (1, item), (2, "clean")])
+    kept = decontamination.without_benchmark(documents, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "clean"), (2, "clean")]
+
+
 def test_language_model_counts_and_learns_from_pairs(spark):
     draw = random.Random(2)
     texts = []
