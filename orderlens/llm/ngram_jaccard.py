@@ -141,12 +141,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
     flooded = None
 
-    def sized(columns: list[np.ndarray], flooded: int | None) -> pa.RecordBatch:
+    def sized(columns: list[np.ndarray], *flooded: int | None) -> pa.RecordBatch:
         starts = np.flatnonzero(np.append(True, columns[0][1:] != columns[0][:-1])) if len(columns[0]) else np.zeros(0, np.int64)
         counts = np.diff(np.append(starts, len(columns[0])))
         sizes = np.minimum(np.repeat(counts, counts), FREQUENT)
-        if flooded is not None:
-            sizes[columns[0] == flooded] = FREQUENT
+        for signature in flooded:
+            if signature is not None:
+                sizes[columns[0] == signature] = FREQUENT
         use = sizes > 1
         return pa.RecordBatch.from_arrays([pa.array(c[use]) for c in columns] + [pa.array(sizes[use].astype(np.int32))], ["signature", "set_key", "band_share", "sets"])
 
@@ -156,11 +157,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [c[~again] for c in columns]
         if not len(columns[0]):
             continue
-        tail = int(np.searchsorted(columns[0], columns[0][-1]))
+        tail, ending = int(np.searchsorted(columns[0], columns[0][-1])), flooded
         if len(columns[0]) - tail >= FREQUENT or columns[0][-1] == flooded:
             flooded, tail = int(columns[0][-1]), len(columns[0]) - 1
         held = [c[tail:] for c in columns]
-        yield sized([c[:tail] for c in columns], flooded)
+        yield sized([c[:tail] for c in columns], ending, flooded)
     yield sized(held, flooded)
 
 

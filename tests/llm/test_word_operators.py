@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from orderlens.llm import decontamination, language_model, ngram_jaccard, piece_counts, quality_ranking
@@ -88,6 +89,17 @@ def test_linked_sets_share_enough_signatures():
             assert any(len({*map(int, signs)} & other) >= shared for signs, shared in ngram_jaccard.signatures(a) for other in bands)
 
 
+def test_sets_of_a_frequent_signature_get_one_number(monkeypatch):
+    monkeypatch.setattr(ngram_jaccard, "FREQUENT", 10)
+    rows = [(1, i) for i in range(13)] + [(2, i) for i in range(15)]
+    batches = []
+    for part in (rows[:12], rows[12:]):  # the first signature's last row comes with a flood of the second
+        columns = [pa.array([r[0] for r in part], pa.int64()), pa.array([r[1] for r in part], pa.int64()), pa.array([2] * len(part), pa.int32())]
+        batches.append(pa.RecordBatch.from_arrays(columns, ["signature", "set_key", "band_share"]))
+    found = [tuple(r.values()) for batch in ngram_jaccard._shared(iter(batches)) for r in batch.to_pylist()]
+    assert sorted(found) == [(signature, key, 2, 10) for signature, key in rows]
+
+
 @pytest.mark.parametrize("changed,found", [(0, True), (2, True), (9, False)])
 def test_benchmark_passages_are_found_with_changed_words(spark, changed, found):
     draw = random.Random(changed)
