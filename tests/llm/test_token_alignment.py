@@ -54,7 +54,7 @@ def wanted_rows(tokenizers, rows):
     counts = Counter()
     links = []
     for both in found:
-        own = []
+        own = []  # pairs of ids that end together
         if both:
             a, b = (dict(zip(ends(t), (i for i, _ in t))) for t in both)
             own = [(a[e], b[e]) for e in sorted(a.keys() & b.keys())]
@@ -67,10 +67,16 @@ def wanted_rows(tokenizers, rows):
         if not both:
             yield (i, 0, 0, 0, 0, 0, 0, "")
             continue
-        common = sorted(set(ends(both[0])) & set(ends(both[1])))
-        groups = []
-        for begin, end in zip([0, *common], common):
-            groups.append("|".join(",".join(str(t[0]) for t, e in zip(tokens, ends(tokens)) if begin < e <= end) for tokens in both))
+        common = set(ends(both[0])) & set(ends(both[1]))
+        sides = []
+        for tokens in both:
+            parts = [[]]
+            for (token, _), end in zip(tokens, ends(tokens)):
+                parts[-1].append(str(token))
+                if end in common:
+                    parts.append([])
+            sides.append(parts[:-1])
+        groups = [f"{','.join(a)}|{','.join(b)}" for a, b in zip(*sides)]
         yield (i, len(both[0]), len(both[1]), len(common), len(own), sum(counts[p] == most[p[1]] for p in own), sum(counts[p] for p in own), ";".join(groups))
 
 
