@@ -109,7 +109,7 @@ def id_lists(encoded: Iterable[bytes]) -> pa.Array:
 def _whole_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder.of_worker(vocabulary)
-        for batch in batches:
+        for batch in tables.in_slices(batches):
             ids = id_lists(encoder.encode(t.as_py() for t in batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "token_ids"])
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +35,10 @@ def small(df: DataFrame) -> DataFrame:
     A larger one is left to a shuffled join.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches of a task in slices of a few rows, so that what is made from one stays small."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)

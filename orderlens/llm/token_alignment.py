@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import tables
-from orderlens.llm.long_words import id_lists
 from orderlens.llm.token_ids import _WHITE, ChunkEncoder, Remembered, read_vocabulary, vocabulary_path
 
-REMEMBERED = 400_000
-SLICE_BYTES = 1 << 20
+REMEMBERED = 250_000
+SLICE_BYTES = 1 << 18
 
-TOKENS = "doc_id long, a_ids array<int>, b_ids array<int>"
+TOKENS = "doc_id long, a_ids binary, b_ids binary"
+ID = np.dtype("<u2")
 
 
 class LossyText(ValueError):
@@ -91,10 +91,11 @@ def row_products(a: Incidence, b: Incidence, width: int) -> tuple[np.ndarray, np
 
     Row i of the product is the sum of those rows of b that row i of a names.
     """
-    sizes = np.diff(b.starts)[a.columns]
-    rows = np.repeat(np.repeat(np.arange(len(a.starts) - 1), np.diff(a.starts)), sizes)
-    ends = np.cumsum(sizes)
-    own = np.arange(len(rows)) + np.repeat(b.starts[:-1][a.columns] - ends + sizes, sizes)
+    rows, own, sizes = np.repeat(np.arange(len(a.starts) - 1), np.diff(a.starts)), b.starts[:-1][a.columns], np.diff(b.starts)
+    if (sizes != 1).any():
+        sizes = sizes[a.columns]
+        rows = np.repeat(rows, sizes)
+        own = np.arange(len(rows)) + np.repeat(own - np.cumsum(sizes) + sizes, sizes)
     entries = rows * width + b.columns[own]
     if (entries[1:] < entries[:-1]).any():
         entries.sort(kind="stable")
@@ -113,24 +114,24 @@ class Alignment:
         by_byte = Incidence(np.arange(size + 1), np.repeat(np.arange(len(b_sizes)), b_sizes))
         #: Pairs of overlapping tokens, and the bytes they share.
         self.a, self.b, self.shared = row_products(over_bytes, by_byte, len(b_sizes))
-        self.together = self.a_ends[self.a] == self.b_ends[self.b]
-        #: The byte at which each group ends, and the group of each token.
-        self.group_ends = self.a_ends[self.a[self.together]]
-        self.a_group, self.b_group = np.searchsorted(self.group_ends, self.a_ends), np.searchsorted(self.group_ends, self.b_ends)
+        together = self.a_ends[self.a] == self.b_ends[self.b]
+        #: The last tokens of each group, which end together, and the group of each token.
+        self.a_last, self.b_last = self.a[together], self.b[together]
+        self.a_group, self.b_group = (np.repeat(np.arange(len(last)), np.diff(last, prepend=-1)) for last in (self.a_last, self.b_last))
 
     def group_links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs of tokens that are in one group."""
         in_group = Incidence(np.arange(len(self.a_group) + 1), self.a_group)
-        tokens = Incidence(np.searchsorted(self.b_group, np.arange(len(self.group_ends) + 1)), np.arange(len(self.b_group)))
+        tokens = Incidence(np.append(0, self.b_last + 1), np.arange(len(self.b_group)))
         return row_products(in_group, tokens, len(self.b_group))
 
 
 def _slices(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Iterator[tuple]:
     """(first row, row bounds in a, in b, a ids, b ids, alignment) for about SLICE_BYTES of text at a time."""
     flat, bounds = [], []
-    for column in (batch.column(1), batch.column(2)):
-        flat.append(column.flatten().to_numpy())
-        bounds.append(np.append(0, np.cumsum(column.value_lengths().to_numpy())))
+    for column in (batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        flat.append(np.frombuffer(b"".join(column), ID).astype(np.int64))
+        bounds.append(np.cumsum([0, *map(len, column)]) // ID.itemsize)
     size = np.append(0, np.cumsum(a_sizes[flat[0]]))[bounds[0]]
     row = 0
     while row < batch.num_rows:
@@ -161,41 +162,41 @@ class Tokenizers(NamedTuple):
 class PairEncoder:
     """Encodes texts by both tokenizers, each with a space put before it."""
 
-    _own = None
-
     def __init__(self, tokenizers: Tokenizers) -> None:
         self.a, self.b = ChunkEncoder(tokenizers.vocabulary, keeps_space=True), PieceEncoder(tokenizers.model)
         self.a.tokenizer.encode_special_tokens = True
         self.a.special = []
-
-    @classmethod
-    def of_worker(cls, tokenizers: Tokenizers) -> PairEncoder:
-        if cls._own is None or cls._own[0] != tokenizers:
-            cls._own = tokenizers, cls(tokenizers)
-        return cls._own[1]
+        # Words after a space are looked up fastest where the text starts with a word: this one, whose ids are dropped.
+        self.stub = len(self.a.encode(["x"])[0])
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
         if not text:
             return b"", b""
+        if len(self.a.spaced) > REMEMBERED:
+            self.a.spaced.clear()
         try:
             b = self.b.encode(" " + text)
         except LossyText:
             return b"", b""
-        return self.a.encode([" " + text])[0], b
+        return self.a.encode(["x " + text])[0][self.stub :], b
 
 
 def encode_twice(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """doc_id, a_ids and b_ids of each text of ``documents`` (doc_id, text), with a space put before the text.
 
     Special tokens spelled out in a text are plain text.  Null and empty texts,
-    and those that B's pieces do not spell out, have no ids.
+    and those that B's pieces do not spell out, have no ids.  Ids are packed as
+    little-endian 16-bit numbers, so vocabularies have at most 65,536 entries.
     """
+    if max(map(len, tokenizers.sizes())) > 1 << 16:
+        raise ValueError("a vocabulary has more than 65,536 entries")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairEncoder.of_worker(tokenizers)
-        for batch in batches:
-            both = [encoder.encode(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), id_lists(a for a, _ in both), id_lists(b for _, b in both)], ["doc_id", "a_ids", "b_ids"])
+        encoder = PairEncoder(tokenizers)  # ends with the task, as do the words it remembers
+        for batch in tables.in_slices(batches):
+            both = zip(*(encoder.encode(t.as_py()) for t in batch.column(1)))
+            packed = [pa.array([np.frombuffer(ids, np.uint32).astype(ID).tobytes() for ids in own], pa.binary()) for own in both]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *packed], ["doc_id", "a_ids", "b_ids"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, TOKENS)
 
@@ -209,7 +210,7 @@ def token_links(encoded: DataFrame, tokenizers: Tokenizers, by_group: bool = Fal
     a_sizes, b_sizes = tokenizers.sizes()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.in_slices(batches):
             for first, a_bounds, b_bounds, _, _, aligned in _slices(batch, a_sizes, b_sizes):
                 a, b, shared = aligned.group_links() if by_group else (aligned.a, aligned.b, aligned.shared)
                 row = np.searchsorted(a_bounds, a, side="right") - 1
@@ -225,13 +226,13 @@ def pair_counts(encoded: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            found = [pairs]
+        for batch in tables.in_slices(batches):
             for *_, a_ids, b_ids, aligned in _slices(batch, a_sizes, b_sizes):
-                found.append(a_ids[aligned.a[aligned.together]] * len(b_sizes) + b_ids[aligned.b[aligned.together]])
-            weights = np.append(counts, np.ones(sum(map(len, found[1:])), np.int64))
-            pairs, place = np.unique(np.concatenate(found), return_inverse=True)
-            counts = np.bincount(place, weights, len(pairs)).astype(np.int64)
+                own, held = np.unique(a_ids[aligned.a_last] * len(b_sizes) + b_ids[aligned.b_last], return_counts=True)
+                place = np.searchsorted(pairs, own)
+                new = np.append(pairs, -1)[place] != own
+                counts[place[~new]] += held[~new]
+                pairs, counts = np.insert(pairs, place[new], own[new]), np.insert(counts, place[new], held[new])
         a, b = np.divmod(pairs, len(b_sizes))
         yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(counts)], ["a_id", "b_id", "count"])
 
@@ -259,19 +260,20 @@ def align_tokens(encoded: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = [f"{i}{mark}" for n, marks in ((len(a_sizes), ",|"), (len(b_sizes), ",;")) for mark in marks for i in range(n)]
-        for batch in batches:
+        for batch in tables.in_slices(batches):
             for first, a_bounds, b_bounds, a_ids, b_ids, aligned in _slices(batch, a_sizes, b_sizes):
                 rows = len(a_bounds) - 1
-                own_a, own_b = aligned.a[aligned.together], aligned.b[aligned.together]
-                place = np.searchsorted(pairs, a_ids[own_a].astype(np.int64) * len(b_sizes) + b_ids[own_b])
-                ends = np.searchsorted(own_a, a_bounds)
+                last_a, last_b = aligned.a_last, aligned.b_last
+                place = np.searchsorted(pairs, a_ids[last_a] * len(b_sizes) + b_ids[last_b])
+                ends = np.searchsorted(last_a, a_bounds)
                 sums = [np.diff(np.append(0, np.cumsum(c))[ends]) for c in (best[place], counts[place])]
-                # Each token's place in the written text: after its group's tokens of A and all earlier groups.
-                a_last, b_last = np.zeros(len(a_ids), bool), np.zeros(len(b_ids), bool)
-                a_last[own_a] = b_last[own_b] = True
+                # What to write for each token, and where: A's tokens follow B's of earlier groups, B's also A's of their own.
+                a_text, b_text = a_ids.copy(), b_ids + 2 * len(a_sizes)
+                a_text[last_a] += len(a_sizes)
+                b_text[last_b] += len(b_sizes)
                 entries = np.empty(len(a_ids) + len(b_ids), np.int64)
-                entries[np.arange(len(a_ids)) + np.searchsorted(aligned.b_group, aligned.a_group)] = a_ids + a_last * len(a_sizes)
-                entries[np.arange(len(b_ids)) + np.searchsorted(aligned.a_group, aligned.b_group, side="right")] = b_ids + b_last * len(b_sizes) + 2 * len(a_sizes)
+                entries[np.arange(len(a_ids)) + np.append(0, last_b + 1)[aligned.a_group]] = a_text
+                entries[np.arange(len(b_ids)) + last_a[aligned.b_group] + 1] = b_text
                 texts, entries = [], entries.tolist()
                 for begin, end in zip((a_bounds + b_bounds)[:-1].tolist(), (a_bounds + b_bounds)[1:].tolist()):
                     texts.append("".join(map(written.__getitem__, entries[begin:end]))[:-1])

@@ -100,11 +100,12 @@ def test_links_equal_all_pairs(spark, tokenizers, by_group):
         if both:
             a, b = ([0, *ends(t)] for t in both)
             common = sorted(set(a) & set(b))
+            a_group, b_group = (np.searchsorted(common, t).tolist() for t in (a, b))
             for x in range(len(a) - 1):
                 for y in range(len(b) - 1):
                     shared = min(a[x + 1], b[y + 1]) - max(a[x], b[y])
                     if by_group:
-                        shared = int(np.searchsorted(common, a[x + 1]) == np.searchsorted(common, b[y + 1]))
+                        shared = int(a_group[x + 1] == b_group[y + 1])
                     if shared > 0:
                         wanted.add((i, x, y, shared))
     assert found == wanted
