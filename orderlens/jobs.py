@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderlens.operators import approx, behaviour, cleaning, customers, discounts, identity, models, quality, reports, segments, trends
+from orderlens.operators import approx, behaviour, cleaning, customers, discounts, history, identity, lifetime, models
+from orderlens.operators import promotions, quality, reports, segments, trends
 from orderlens.plans import datasets, merge, store
 from orderlens.session import checkpoint_dir, scratch_path
 from orderlens.sources import order_files, order_messages
@@ -243,30 +244,16 @@ def region_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.region_segment_mix(clean, segments.customer_segments(clean))
 
 
-def latest_order_date(clean: DataFrame) -> dt.date | None:
-    """The latest clean order date (one scalar brought to the driver)."""
-    return clean.agg(F.max("order_date")).first()[0]
-
-
-def history_end_date(clean: DataFrame) -> dt.date | None:
-    """Last day of the latest month that continues a run of consecutive months with orders.
-
-    Stray far-future or far-past order dates do not move it; None when there
-    is no such run.
-    """
-    last = models.history_end(clean).first()._last
-    if last is None:
-        return None
-    year, month = divmod(int(last) + 1, 12)
-    return dt.date(year, month + 1, 1) - dt.timedelta(days=1)
+def history_dates(clean: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and latest date of the order history; today where there are no orders."""
+    return history.history_span(clean) or (dt.date.today(), dt.date.today())
 
 
 def customer_segments_as_of(spark: SparkSession, data_dir: str, as_of_date: dt.date | None = None) -> DataFrame:
     """Segments as of ``as_of_date``; by default a year before the end of the order history."""
     clean = shared_clean(spark, data_dir)
     if as_of_date is None:
-        end = history_end_date(clean) or latest_order_date(clean) or dt.date.today()
-        as_of_date = end - dt.timedelta(days=365)
+        as_of_date = history_dates(clean)[1] - dt.timedelta(days=365)
     return behaviour.customer_segments_as_of(clean, as_of_date)
 
 
@@ -276,7 +263,7 @@ def segment_migration(
     """Segment moves between two dates; by default over the last year of the order history."""
     clean = shared_clean(spark, data_dir)
     if to_date is None:
-        to_date = history_end_date(clean) or latest_order_date(clean) or dt.date.today()
+        to_date = history_dates(clean)[1]
     if from_date is None:
         from_date = to_date - dt.timedelta(days=365)
     return behaviour.segment_migration(clean, from_date, to_date)
@@ -356,6 +343,17 @@ def incremental_order_merge(spark: SparkSession, data_dir: str, store_dir: str |
     return merge.read_merged_orders(spark, store_dir)
 
 
+def clean_order_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What each delivered file added to the clean order table or corrected in it.
+
+    Applies the files that ``store_dir`` does not hold yet and returns its
+    whole change log, so a run that stopped is simply started again.
+    """
+    store_dir = store_dir or scratch_path(spark, "merge")
+    merge.apply_order_files(read_order_file_lines(spark, data_dir), store_dir)
+    return merge.order_changes(spark, store_dir).drop("turn")
+
+
 def write_order_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write clean orders to the lookup store and return the stored table read back."""
     store_dir = store_dir or scratch_path(spark, "store")
@@ -489,8 +487,7 @@ def customer_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 6) ->
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of each customer ordering again within 90 days of the scoring date."""
     clean = shared_clean(spark, data_dir)
-    latest = latest_order_date(clean) or dt.date.today()
-    return models.repeat_purchase_model(clean, latest)
+    return models.repeat_purchase_model(clean, history_dates(clean)[1])
 
 
 def profit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,6 +508,26 @@ def discount_margin_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.discount_margin_confidence(small_clean(spark, data_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of each customer over the next year, at the end of the history and, to judge the estimate, a year before."""
+    clean = shared_clean(spark, data_dir)
+    start, end = history_dates(clean)
+    return lifetime.customer_lifetime_value(clean, start, [end, end - dt.timedelta(days=365)])
+
+
+def targeted_discount_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts chosen per segment against one for all, judged on the last year of orders."""
+    clean = shared_clean(spark, data_dir)
+    end = history_dates(clean)[1]
+    cutoff = end - dt.timedelta(days=365)
+    known = behaviour.customer_segments_as_of(clean, cutoff).checkpoint(eager=True)
+    return promotions.targeted_discount_backtest(clean, known, cutoff, end)
+
+
+def discount_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.discount_elasticity_by_category(clean_table(spark, data_dir))
+
+
 def publish_lasting_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the fourteen datasets in the catalog and describe them as another session sees them."""
     built = datasets.build_datasets(full_clean(spark, data_dir))

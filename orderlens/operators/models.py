@@ -8,8 +8,9 @@ brought to the driver, never the data.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -143,41 +144,64 @@ def _label(clean: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def _repeat_fit(train: DataFrame, inputs: list[str]) -> PipelineModel:
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=inputs, outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.001),
+        ]
+    ).fit(train)
+
+
+def _beats_order_count(train: DataFrame, inputs: list[str]) -> bool:
+    """Whether a model on ``inputs`` ranks customers it has not seen better than their order count does.
+
+    Every fifth customer is held out.  The gain in the area under the ROC curve
+    must be over twice the error that chance gives such an area.
+    """
+    fold = F.pmod(F.crc32("customer_key"), F.lit(5)) == 0
+    held_out = train.filter(fold)
+    counts = held_out.agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")).first()
+    seen = train.filter(~fold).agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
+    if not counts.pos or not counts.neg or seen.low == seen.high:
+        return False
+    scored = _repeat_fit(train.filter(~fold), inputs).transform(held_out).withColumn("_score", vector_to_array("probability")[1])
+    area = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_score", numBins=0)
+    gain = area.evaluate(scored) - area.evaluate(held_out.withColumn("_score", F.col("total_orders")))
+    return gain > 2 * math.sqrt((1 / counts.pos + 1 / counts.neg) / 12)
+
+
 def repeat_purchase_model(clean: DataFrame, latest: dt.date, horizon_days: int = 90) -> DataFrame:
     """Each customer's probability of ordering within ``horizon_days`` after the scoring date.
 
-    A logistic regression is trained on features as of ``latest - 2 x horizon``
+    ``latest`` is the end of the order history; later orders are ignored.  A
+    logistic regression is trained on features as of ``latest - 2 x horizon``
     with labels from the following horizon, then scores features as of
-    ``latest - horizon``.  If the training labels are all equal, or the model
-    ranks the training customers worse than their order count does, a
-    strictly increasing function of the order count is the score instead, so
-    the score never ranks worse than the count on the data it was fitted to.
+    ``latest - horizon``.  It uses all features if these rank held-out
+    customers clearly better than the order count does, else the order count
+    alone, which then ranks customers just as the count.  Where orders so far
+    do not make another one likelier, or all labels are equal, the score is a
+    fixed increasing function of the count.
     """
     train_at = latest - dt.timedelta(days=2 * horizon_days)
     score_at = latest - dt.timedelta(days=horizon_days)
-    inputs = REPEAT_FEATURES + ["log_orders", "log_recency"]
     train = _repeat_inputs(clean, train_at).join(_label(clean, train_at, score_at), "customer_key", "left").fillna(
         0.0, ["label"]
-    )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=inputs, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.001),
-        ]
-    )
-    labels = train.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
+    ).checkpoint(eager=True)
     scoring = _repeat_inputs(clean, score_at)
-    use_model = bool(labels.pos) and labels.pos < labels.n
-    if use_model:
-        model = pipeline.fit(train)
-        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_score")
-        trained = model.transform(train).withColumn("_score", vector_to_array("probability")[1])
-        use_model = evaluator.evaluate(trained) >= evaluator.evaluate(train.withColumn("_score", F.col("total_orders")))
-    if use_model:
+    model = None
+    labels = train.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
+    if labels.low != labels.high:
+        inputs = REPEAT_FEATURES + ["log_orders", "log_recency"]
+        if _beats_order_count(train, inputs):
+            model = _repeat_fit(train, inputs)
+        else:
+            by_count = _repeat_fit(train, ["log_orders"])
+            model = by_count if by_count.stages[-1].coefficients[0] > 0 else None
+    if model is not None:
         scored = model.transform(scoring).withColumn("p_repeat", vector_to_array("probability")[1])
     else:
-        # A strictly increasing function of the order count: ranks exactly as the count does.
         scored = scoring.withColumn("p_repeat", 1.0 - 1.0 / (1.0 + F.col("total_orders")))
     return scored.select("customer_key", F.least(F.greatest(F.col("p_repeat"), F.lit(0.0)), F.lit(1.0)).alias("p_repeat"))
 

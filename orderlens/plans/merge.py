@@ -12,6 +12,8 @@ Layout under ``store_dir``:
 * ``orders/batch=B/order_range=R`` - winning raw rows of the order-id ranges
   that a batch touched; ranges have a fixed width, so there are more of them as
   orders grow and a nightly batch rewrites only those its orders fall in;
+* ``changes/batch=B`` - what each delivery of the batch added to the clean
+  table or altered in it, with the values before and after;
 * ``loaded/batch=B`` and ``quarantine/batch=B`` - rows loaded and lines rejected;
 * ``applied`` - the ledger of (file, delivery) pairs with their batch and the
   ranges it rewrote.
@@ -24,7 +26,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import deduplicate_orders, enrich_orders, normalize_orders, valid_orders
@@ -66,6 +68,60 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     return parse_order_files(each).withColumn("file_name", F.expr(f"substring_index(file_name, '{mark}', size(split(file_name, '{mark}')) - 1)"))
 
 
+# Columns whose values before and after are kept in the change log.
+LOGGED_COLUMNS = {
+    "order_date": "date",
+    "customer_key": "string",
+    "discount_pct": "decimal(5,2)",
+    "net_sales": "decimal(16,2)",
+    "profit": "decimal(16,2)",
+}
+CHANGE_SCHEMA = ", ".join(
+    ["file_name string", "delivered_at timestamp", "order_id bigint", "change_type string"]
+    + [f"{side}_{name} {kind}" for name, kind in LOGGED_COLUMNS.items() for side in ("old", "new")]
+    + ["turn int"]
+)
+
+
+def _keep_order() -> Column:
+    """A value that is least for the copy of an order that cleaning keeps (NULLs last)."""
+    rest = [c for c in RAW_COLUMNS if c not in ("order_id", "order_date", "customer_name")]
+    flagged = [x for c in rest for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    return F.struct("order_date", "customer_name", *flagged)
+
+
+def delivery_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clean rows that each delivery in ``incoming`` inserts or updates, given the rows ``stored`` before.
+
+    ``incoming`` holds valid raw rows with ``file_name`` and ``delivered_at``,
+    ``stored`` one raw row per order id.  The row kept after a delivery is the
+    least one so far, a running minimum over the deliveries of an order id, so
+    all deliveries are followed in one pass.  A delivery is logged only if it
+    alters a column of the clean table.
+    """
+    unknown = [F.lit(None).cast("timestamp").alias("delivered_at"), F.lit(None).cast("string").alias("file_name")]
+    before = stored.select("order_id", *unknown, _keep_order().alias("_row"))
+    arrived = incoming.groupBy("order_id", "delivered_at", "file_name").agg(F.min(_keep_order()).alias("_row"))
+    in_turn = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("delivered_at"), F.asc_nulls_first("file_name"))
+    best_so_far = F.min("_row").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = before.unionByName(arrived).withColumn("_row", best_so_far).select("order_id", "delivered_at", "file_name", "_row.*")
+    # All other clean columns follow from these, so a clean row changes only if one of these does.
+    clean = normalize_orders(kept).select(
+        "order_id",
+        "delivered_at",
+        "file_name",
+        F.struct("customer_key", F.col("discount").alias("discount_pct"), F.col("sales").alias("net_sales"), *[c for c in RAW_COLUMNS if c not in ("discount", "sales")]).alias("_new"),
+    )
+    steps = clean.withColumn("_old", F.lag("_new").over(in_turn))
+    return steps.filter(F.col("delivered_at").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old"))).select(
+        "file_name",
+        "delivered_at",
+        "order_id",
+        F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change_type"),
+        *[F.col(f"{side}.{c}").alias(f"{side[1:]}_{c}") for c in LOGGED_COLUMNS for side in ("_old", "_new")],
+    )
+
+
 def apply_order_files(lines: DataFrame, store_dir: str, range_ids: int = RANGE_IDS) -> str | None:
     """Apply every file delivery in ``lines`` not yet in the ledger; returns the batch id.
 
@@ -90,11 +146,14 @@ def apply_order_files(lines: DataFrame, store_dir: str, range_ids: int = RANGE_I
     rejected.write.parquet(_path(store_dir, f"quarantine/batch={batch}"))
 
     order_range = F.floor(F.col("order_id") / range_ids).cast("bigint").alias("order_range")
-    incoming = valid_orders(loaded.select(*RAW_COLUMNS))
+    valid = valid_orders(loaded)
+    incoming = valid.select(*RAW_COLUMNS)
     touched = sorted(r.order_range for r in incoming.select(order_range).distinct().collect())
     if touched:
         held = {r: b for r, b in current_ranges(spark, store_dir).items() if r in set(touched)}
-        best = deduplicate_orders(incoming.unionByName(_stored(spark, store_dir, held)))
+        stored = _stored(spark, store_dir, held)
+        delivery_changes(valid, stored).withColumn("turn", F.lit(turn)).write.parquet(_path(store_dir, f"changes/batch={batch}"))
+        best = deduplicate_orders(incoming.unionByName(stored))
         placed = best.select(*RAW_COLUMNS, order_range).repartition("order_range")
         placed.write.partitionBy("order_range").parquet(_path(store_dir, f"orders/batch={batch}"))
 
@@ -109,5 +168,21 @@ def read_merged_orders(spark: SparkSession, store_dir: str) -> DataFrame:
     return enrich_orders(normalize_orders(_stored(spark, store_dir, current_ranges(spark, store_dir)))).select(*CLEAN_COLUMNS)
 
 
+def order_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The change log: one row per delivery and order id whose clean row it inserted or updated.
+
+    Changes of a batch count once its ledger entry is written, so a run that
+    stopped midway leaves no trace here and is logged once when it is repeated.
+    ``turn`` numbers the batches: within an order id, changes follow each other
+    by turn, delivery time and file name.  A file that reaches the store after
+    later deliveries is logged in the turn that applied it.
+    """
+    ledger = applied_files(spark, store_dir)
+    batches = [] if ledger is None else ledger.filter(F.size("ranges") > 0).select("batch").distinct().collect()
+    if not batches:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(*[_path(store_dir, f"changes/batch={b.batch}") for b in batches])
+
+
 def quarantined_lines(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return read_if_written(spark, _path(store_dir, "quarantine"))

@@ -112,7 +112,7 @@ def _auc(pairs):
 
 
 def test_repeat_model_ranks_at_least_as_well_as_order_count(spark, clean):
-    latest = clean.agg(F.max("order_date")).first()[0]
+    latest = jobs.history_dates(clean)[1]
     scored = models.repeat_purchase_model(clean, latest)
     score_at = latest - dt.timedelta(days=90)
     label = clean.filter((F.col("order_date") > F.lit(score_at)) & (F.col("order_date") <= F.lit(latest))).select("customer_key").distinct()
@@ -122,7 +122,7 @@ def test_repeat_model_ranks_at_least_as_well_as_order_count(spark, clean):
     assert all(0.0 <= r.p_repeat <= 1.0 for r in rows)
     model_auc = _auc([(r.p_repeat, r.y == 1) for r in rows])
     count_auc = _auc([(r.n, r.y == 1) for r in rows])
-    assert math.isnan(count_auc) or model_auc >= count_auc - 1e-12
+    assert model_auc >= count_auc - 1e-12
 
 
 def test_margin_model_beats_group_mean_baseline(spark, clean):

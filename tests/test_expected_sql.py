@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_matches_sql
 from orderlens import jobs
-from orderlens.operators import behaviour, customers, discounts, quality, reports, segments, trends
+from orderlens.operators import behaviour, customers, discounts, promotions, quality, reports, segments, trends
 
 CASES = [
     ("clean_orders", reports.CLEAN_ORDERS_REFERENCE_SQL),
@@ -40,6 +40,8 @@ CASES += [(n, getattr(behaviour, n.upper() + "_SQL")) for n in [
     "top_customers_by_spending", "customer_revenue_pareto", "customer_name_variants", "interpurchase_gap_stats",
     "first_order_discount_retention", "payment_mode_by_segment", "region_segment_mix", "category_pair_affinity"]]
 
+CASES += [("discount_elasticity_by_category", promotions.DISCOUNT_ELASTICITY_BY_CATEGORY_SQL)]
+
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, duck, sf_dir, name, sql):
