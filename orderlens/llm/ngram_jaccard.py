@@ -255,7 +255,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     paired = placed.select(
         "cluster", "set_key", "text", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("_other")
     ).select("cluster", "set_key", "text", "block", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"))
-    links = paired.groupBy("cluster", "low", "high").applyInPandas(_compare_blocks, "src long, dst long")
+    # Dealt by all three keys; the join above has dealt the rows by cluster alone.
+    links = paired.repartition("cluster", "low", "high").groupBy("cluster", "low", "high").applyInPandas(_compare_blocks, "src long, dst long")
 
     first = classes.select("set_key", "first_id")
     named = (
