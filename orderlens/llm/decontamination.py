@@ -7,7 +7,8 @@ the benchmark are joined with those of the documents; each hit fixes an
 alignment of an item with a document, which is then verified word by word.
 
 Short items have seeds of their own.  Of eight or nine words one may differ,
-which leaves a run of four unbroken; fewer words are one run, found as a whole.
+which leaves a run of four unbroken.  Fewer words ("yes", "the answer is no") are
+common in clean text, so such an item is found only where it is the whole document.
 
 Everything is DataFrame expressions.  Every position of every document is
 hashed inside the scan's own stage; only hits leave it.
@@ -36,19 +37,19 @@ def words(text: Column) -> Column:
 
 
 def seeds(texts: DataFrame, key: str) -> DataFrame:
-    """(key, place, seed): the seeds at every position of each text; texts under eight words have none."""
-    placed = texts.select(key, words(F.col("text")).alias("words")).select(
-        key, "words", F.explode_outer(F.expr(f"IF(size(words) >= {SPAN}, sequence(0, size(words) - {SPAN}), array())")).alias("place")
-    )
-    hashes = [F.expr(f"xxhash64({number}, " + ", ".join(f"words[place + {i}]" for i in mask) + ")") for number, mask in enumerate(MASKS)]
-    return placed.where("place IS NOT NULL").select(key, "place", F.explode(F.array(*hashes)).alias("seed"))
+    """(key, place, seed): the seeds at every position of each text; a text of one to seven words has one seed as a whole."""
+    long = f"size(words) >= {SPAN}"
+    places = f"IF({long}, sequence(0, size(words) - {SPAN}), IF(words = array(''), array(), array(0)))"
+    placed = texts.select(key, words(F.col("text")).alias("words")).select(key, "words", F.explode(F.expr(places)).alias("place"))
+    hashes = [f"xxhash64({number}, " + ", ".join(f"get(words, place + {i})" for i in mask) + ")" for number, mask in enumerate(MASKS)]
+    return placed.select(key, "place", F.explode(F.expr(f"IF({long}, array({', '.join(hashes)}), array(xxhash64('whole', words)))")).alias("seed"))
 
 
-def run_seeds(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
-    """(key, place, seed): the seeds of every run of ``widths`` words of each text."""
+def run_seeds(texts: DataFrame, key: str) -> DataFrame:
+    """(key, place, seed): the seeds of every run of SHORT_RUN words of each text."""
     placed = texts.select(key, words(F.col("text")).alias("words")).select(key, "words", F.posexplode("words").alias("place", "_word"))
-    runs = [f"IF(place + {n} <= size(words), xxhash64('run', {n}, " + ", ".join(f"get(words, place + {i})" for i in range(n)) + "), NULL)" for n in widths]
-    return placed.select(key, "place", F.explode(F.expr(f"array({', '.join(runs)})")).alias("seed")).where("seed IS NOT NULL")
+    run = ", ".join(f"get(words, place + {i})" for i in range(SHORT_RUN))
+    return placed.where(f"place + {SHORT_RUN} <= size(words)").selectExpr(key, "place", f"xxhash64('run', {run}) AS seed")
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -61,19 +62,16 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     agree in one alignment of the pair; one row per pair.
 
     Letter case and the kind of white space do not matter.  Null or empty texts
-    match nothing.  Items under eight words match only as a whole.
+    match nothing.  Items under eight words match only documents that say nothing else.
     Items with equal texts are reported each.  Rows with a null id are ignored.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct()
-    n_words = F.size(words(F.col("text")))
-    short = items.where((n_words <= SHORT) & (words(F.col("text")) != F.array(F.lit("")))).withColumn("width", F.when(n_words < SPAN, n_words).otherwise(SHORT_RUN))
-    widths = sorted(row.width for row in short.select("width").distinct().collect())
+    short = items.where(F.size(words(F.col("text"))).between(SPAN, SHORT))
     item_seeds, document_seeds = seeds(items, "item_id"), seeds(documents, "doc_id")
-    for width in widths:
-        item_seeds = item_seeds.unionByName(run_seeds(short.where(F.col("width") == width), "item_id", [width]))
-    if widths:
-        document_seeds = document_seeds.unionByName(run_seeds(documents, "doc_id", widths))
+    if not short.isEmpty():
+        item_seeds = item_seeds.unionByName(run_seeds(short, "item_id"))
+        document_seeds = document_seeds.unionByName(run_seeds(documents, "doc_id"))
     item_seeds = tables.keep(item_seeds.withColumnRenamed("place", "item_place").distinct(), "benchmark-seeds")
     hits = (
         document_seeds
@@ -85,7 +83,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = tables.keep(hits.select("doc_id").distinct(), "benchmark-hit-documents")
     texts = documents.join(tables.small(found), "doc_id").select("doc_id", words(F.col("text")).alias("words"))
     item_words = items.select("item_id", words(F.col("text")).alias("item"))
-    aligned = hits.join(texts, "doc_id").join(item_words, "item_id").select(
+    met = hits.join(texts, "doc_id").join(item_words, "item_id").where(f"size(item) >= {SPAN} OR item = words")
+    aligned = met.select(
         "doc_id",
         "item_id",
         F.size("item").alias("item_words"),

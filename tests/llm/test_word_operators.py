@@ -122,7 +122,7 @@ def test_short_benchmark_items_are_found(spark):
     for n, item in items.items():
         for place in range(-1, n):  # -1: no word changed
             copy = [w if k != place else "other" for k, w in enumerate(item)]
-            if place < 0 or n >= 8:
+            if n >= 8:
                 wanted.add((len(texts), n))
             texts.append((len(texts), " ".join(["before", *copy, "after"])))
     texts.append((len(texts), " ".join(items[3])))
@@ -132,6 +132,23 @@ def test_short_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == wanted
 
 
+def test_very_short_items_leave_documents_that_use_their_words(spark):
+    texts = ["The answer is yes and the reason is plain", "yes", " YES\n", "Is it so", "well is it so then", None, ""]
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "the"), (3, "is it so")], "item_id long, text string")
+    documents = frame(spark, list(enumerate(texts)))
+    found = decontamination.benchmark_overlaps(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (3, 3)}
+    assert {r.doc_id for r in decontamination.without_benchmark(documents, benchmark).collect()} == {0, 4, 5, 6}
+
+
+def test_quality_learns_from_chosen_labels_only(spark):
+    documents = frame(spark, [(i, f"text {i}") for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 3) for i in range(60)], "doc_id long, quality int")
+    labelled = quality_ranking.labelled_documents(documents, labels).collect()
+    assert {(r.doc_id, r.quality) for r in labelled} == {(i, i % 3) for i in range(40) if i % 3 < 2 and zlib.crc32(str(i).encode()) % 5}
+    assert quality_ranking.labelled_documents(documents, labels, 5).count() <= 5
+
+
 def test_documents_without_an_id_are_searched_too(spark):
     item = " ".join(WORDS[:20])
     documents = frame(spark, [(None, f"x {item} y"), (None, "clean"), (None, None), (1, item), (2, "clean")])
