@@ -164,8 +164,7 @@ def test_language_model_counts_and_learns_from_pairs(spark):
         texts.append((i, " ".join(draw.choices(own, k=50))))
     texts += [(300, None), (301, "never seen words"), (302, "")]
     train = [t for t in texts if t[0] % 5 != 1 and t[0] < 300]
-    model, counts = language_model.train(frame(spark, train), frame(spark, train[::4]))
-    scored = {r.doc_id: r for r in language_model.score(frame(spark, texts), model, counts).collect()}
+    scored = {r.doc_id: r for r in language_model.score(frame(spark, texts).selectExpr("*", "doc_id % 5 != 1 AND doc_id < 300 AS trains"))[1].collect()}
     seen = Counter(w for _, t in train for w in [*words(t), b""])
     total, distinct = sum(seen.values()), len(seen)
     assert scored.keys() == {i for i, _ in texts}
@@ -185,9 +184,12 @@ def test_language_model_keeps_every_pair_of_a_large_corpus(spark, monkeypatch):
     draw = random.Random(8)
     train = [(i, " ".join(draw.choices(WORDS, k=2000))) for i in range(120)]
     train += [(200 + i, "rareone raretwo") for i in range(2)]  # under 1e-5 of all tokens
-    texts = [(0, "rareone raretwo"), (1, "raretwo rareone"), (2, train[5][1]), (3, None)]
-    model, counts = language_model.train(frame(spark, train), frame(spark, train[::4] + train[-1:]))
-    scored = {r.doc_id: r for r in language_model.score(frame(spark, texts), model, counts).collect()}
+    texts = [(1000, "rareone raretwo"), (1001, "raretwo rareone"), (1002, train[5][1]), (1003, None)]
+    model, rows = language_model.score(frame(spark, train + train[-1:] + texts).selectExpr("*", "doc_id < 1000 AS trains"))
+    rows = rows.collect()
+    train += train[-1:]  # a repeated row counts again
+    assert sorted(r.doc_id for r in rows) == sorted(i for i, _ in train + texts)
+    scored = {r.doc_id: r for r in rows}
     seen, pairs = Counter(), Counter()
     for _, text in train:
         own = [b"", *words(text), b""]
@@ -200,7 +202,7 @@ def test_language_model_keeps_every_pair_of_a_large_corpus(spark, monkeypatch):
             chance = (seen[word] + 0.5) / (sum(seen.values()) + 0.5 * (len(seen) + 1))
             total += math.log10((1 - weight) * chance + weight * pairs[before, word] / seen[before])
         assert scored[doc_id].score == pytest.approx(total)
-    assert scored[0].score > scored[1].score + 1
+    assert scored[1000].score > scored[1001].score + 1
 
 
 def test_quality_ranking_on_held_out_labels(spark, sf_dir):
@@ -240,5 +242,4 @@ def test_empty_tables_give_empty_results(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert ngram_jaccard.near_duplicates(none).count() == 0
     assert decontamination.benchmark_overlaps(none, benchmark).count() == 0
-    model, counts = language_model.train(none, none)
-    assert language_model.score(none, model, counts).count() == 0
+    assert language_model.score(none.selectExpr("*", "true AS trains"))[1].count() == 0
