@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import approx, behaviour, cleaning, customers, discounts, history, identity, lifetime, models
 from orderlens.operators import promotions, quality, reports, segments, trends
 from orderlens.plans import datasets, merge, store
-from orderlens.session import checkpoint_dir, scratch_path
+from orderlens.session import checkpoint_dir, keep, scratch_path
 from orderlens.sources import order_files, order_messages
 from orderlens.sources.tables import read_order_file_lines, read_order_messages, read_order_records
 from orderlens.streaming import reports as live
@@ -37,30 +37,27 @@ def small_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders written once to the shared checkpoint folder, in a columnar table.
 
-    Jobs that read the clean table in several branches (features, segments,
-    cohorts, self-joins) use this, so the scan and the deduplication shuffle
+    Jobs that read the clean table in several branches (cohorts, self-joins,
+    orders joined to their customers' segments) use this, so the scan and the deduplication shuffle
     run once instead of once per branch, and a lost executor re-reads the
     table instead of recomputing the order history.  Each branch reads only its
     own columns.  Product names, the longest texts, are left out; jobs that
     report products, or have a single aggregation, work on ``clean_table``.
     """
-    path = scratch_path(spark, "clean")
-    table = clean_table(spark, data_dir).drop("product_name")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return keep(clean_table(spark, data_dir).drop("product_name"), "clean")
 
 
 def full_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``shared_clean``, with all columns."""
-    path = scratch_path(spark, "clean")
-    table = clean_table(spark, data_dir)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return keep(clean_table(spark, data_dir), "clean")
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validated, deduplicated, trimmed and enriched row per order id."""
-    return clean_table(spark, data_dir)
+def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean order table to the new folder ``out_dir`` and return it as stored.
+
+    It has one validated, deduplicated, trimmed and enriched row per order id.
+    """
+    return keep(clean_table(spark, data_dir), "clean-orders", out_dir)
 
 
 def sales_formula_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +97,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_features(shared_clean(spark, data_dir))
+    return customers.customer_features(clean_table(spark, data_dir))
 
 
 def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +110,11 @@ def favorite_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer segments built from the raw order table in ``data_dir``."""
-    return segments.customer_segments(shared_clean(spark, data_dir))
+    return segments.customer_segments(clean_table(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = customers.customer_features(shared_clean(spark, data_dir)).checkpoint(eager=True)
+    features = customers.customer_features(clean_table(spark, data_dir))
     return segments.rfm_scores(features)
 
 
@@ -198,8 +195,9 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
     return discounts.top_products_by_revenue(clean_table(spark, data_dir), k)
 
 
-def rejected_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rejected_order_rows(read_order_records(spark, data_dir))
+def rejected_order_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the raw rows that fail validation to the new folder ``out_dir``, with the first rule each breaks."""
+    return keep(quality.rejected_order_rows(read_order_records(spark, data_dir)), "rejected-orders", out_dir)
 
 
 def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,11 +213,11 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_spending(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return behaviour.top_customers_by_spending(customers.customer_features(shared_clean(spark, data_dir)), k)
+    return behaviour.top_customers_by_spending(customers.customer_features(clean_table(spark, data_dir)), k)
 
 
 def customer_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behaviour.customer_revenue_pareto(customers.customer_features(shared_clean(spark, data_dir)))
+    return behaviour.customer_revenue_pareto(customers.customer_features(clean_table(spark, data_dir)))
 
 
 def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +289,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_rfm_cutpoints(customers.customer_features(shared_clean(spark, data_dir)))
+    return approx.approx_rfm_cutpoints(customers.customer_features(clean_table(spark, data_dir)))
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -477,11 +475,11 @@ def discount_uplift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.customer_name_clusters(customers.customer_features(shared_clean(spark, data_dir)))
+    return identity.customer_name_clusters(keep(customers.customer_names(clean_table(spark, data_dir)), "customer-names"))
 
 
 def customer_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    return models.customer_kmeans_clusters(customers.customer_features(shared_clean(spark, data_dir)), k)
+    return models.customer_kmeans_clusters(customers.customer_features(clean_table(spark, data_dir)), k)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:

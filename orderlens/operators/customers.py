@@ -1,17 +1,17 @@
 """Per-customer features: totals, ratios, dates, variety and favourites.
 
 A customer is a ``customer_key`` (the hash of the lower-cased trimmed name).
-Every aggregate is grouped on that key with map-side partial aggregation, so
-even an account with a tenth of all orders is combined before the shuffle.
-Distinct counts of categories, sub-categories and payment methods use small
-per-customer sets rather than an ``Expand`` that would copy every order.
+The orders are read once: they are first added up per customer, category,
+sub-category and payment method, on the map side where possible.  An account
+with a third of all orders is then no more rows than the catalogue has such
+combinations, and all features, favourites included, follow from those rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import money, pct, ratio2
@@ -19,6 +19,7 @@ from orderlens.functions.sqltext import money as _sql_money
 from orderlens.functions.sqltext import pct as _sql_pct
 from orderlens.functions.sqltext import r2 as _sql_r2
 from orderlens.functions.sqltext import with_clean as _with_clean
+from orderlens.session import keep
 
 FEATURE_COLUMNS = [
     "customer_key",
@@ -76,24 +77,60 @@ def favorite_payment_mode(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(clean: DataFrame) -> DataFrame:
-    """Totals, ratios, first and last order date and variety counts per customer."""
-    agg = clean.groupBy("customer_key").agg(
-        F.array_min(F.collect_set("customer_name")).alias("customer_name"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
+def customer_names(clean: DataFrame) -> DataFrame:
+    """Each customer's lowest name variant."""
+    return clean.groupBy("customer_key").agg(F.array_min(F.collect_set("customer_name")).alias("customer_name"))
+
+
+def purchase_cells(clean: DataFrame) -> DataFrame:
+    """Orders added up per customer, name variant, category, sub-category and payment method."""
+    return clean.groupBy("customer_key", "customer_name", "category", "sub_category", "payment_mode").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("quantity").alias("_quantity"),
         F.sum("gross_sales").alias("_gross"),
         F.sum("discount_amount").alias("_discount_amount"),
         F.sum("net_sales").alias("_net"),
         F.sum("profit").alias("_profit"),
         F.sum("discount_pct").alias("_discount_sum"),
-        F.count_if(F.col("discount_pct") > 0).alias("discounted_order_count"),
-        F.count_if(F.col("discount_pct") == 0).alias("non_discounted_order_count"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.size(F.collect_set("category")).cast("bigint").alias("category_count"),
-        F.size(F.collect_set("sub_category")).cast("bigint").alias("sub_category_count"),
-        F.size(F.collect_set("payment_mode")).cast("bigint").alias("payment_mode_count"),
+        F.count_if(F.col("discount_pct") > 0).alias("_discounted"),
+        F.count_if(F.col("discount_pct") == 0).alias("_not_discounted"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"),
+    )
+
+
+def _favorite(column: str, *measures: str) -> Column:
+    """The value of ``column`` with the largest sums over ``_cells``, compared in turn; ties go to the lowest, NULL last."""
+
+    def placed(value: Column) -> Column:
+        own = F.filter("_cells", lambda cell: cell[column].eqNullSafe(value))
+        zero = F.lit(0).cast("decimal(38,2)")
+        sums = [F.aggregate(own, zero, lambda total, cell: money(total + cell[m])) for m in measures]
+        return F.struct(*[(-total).alias(m) for total, m in zip(sums, measures)], value.isNull().alias("unknown"), value.alias("value"))
+
+    values = F.array_distinct(F.transform("_cells", lambda cell: cell[column]))
+    return F.array_min(F.transform(values, placed))["value"]
+
+
+def customer_totals(clean: DataFrame) -> DataFrame:
+    """Totals, ratios, first and last order date, variety counts and favourites per customer, in one pass."""
+    agg = (
+        purchase_cells(clean)
+        .groupBy("customer_key")
+        .agg(
+            F.array_min(F.collect_set("customer_name")).alias("customer_name"),
+            F.sum("_orders").alias("total_orders"),
+            F.sum("_quantity").cast("bigint").alias("total_quantity"),
+            *[F.sum(c).alias(c) for c in ("_gross", "_discount_amount", "_net", "_profit", "_discount_sum")],
+            F.sum("_discounted").alias("discounted_order_count"),
+            F.sum("_not_discounted").alias("non_discounted_order_count"),
+            F.min("_first").alias("first_order_date"),
+            F.max("_last").alias("last_order_date"),
+            F.size(F.collect_set("category")).cast("bigint").alias("category_count"),
+            F.size(F.collect_set("sub_category")).cast("bigint").alias("sub_category_count"),
+            F.size(F.collect_set("payment_mode")).cast("bigint").alias("payment_mode_count"),
+            F.collect_list(F.struct("category", "payment_mode", "_orders", "_net")).alias("_cells"),
+        )
     )
     return agg.select(
         "customer_key",
@@ -115,6 +152,8 @@ def customer_totals(clean: DataFrame) -> DataFrame:
         "category_count",
         "sub_category_count",
         "payment_mode_count",
+        _favorite("category", "_orders", "_net").alias("favorite_category"),
+        _favorite("payment_mode", "_orders").alias("favorite_payment_mode"),
     )
 
 
@@ -123,21 +162,17 @@ def customer_features(clean: DataFrame, analysis_date: dt.date | None = None) ->
 
     Recency counts days from the customer's last order to ``analysis_date``;
     by default the day after the latest clean order, so it never reads the
-    clock.  The one-row analysis date is broadcast; the favourites join on
-    the customer key, which the totals are already partitioned by.
+    clock.  The totals are stored once, one row per customer: that date and
+    every later ranking or join read the stored table, not the orders.
     """
-    totals = customer_totals(clean)
+    totals = keep(customer_totals(clean), "customer-totals")
     if analysis_date is None:
-        analysis = clean.agg(F.date_add(F.max("order_date"), 1).alias("_analysis_date"))
+        analysis = totals.agg(F.date_add(F.max("last_order_date"), 1).alias("_analysis_date"))
     else:
         analysis = clean.sparkSession.range(1).select(F.lit(analysis_date).cast("date").alias("_analysis_date"))
-    cat = favorite_category(clean).select("customer_key", "favorite_category")
-    pay = favorite_payment_mode(clean).select("customer_key", "favorite_payment_mode")
     return (
         totals.crossJoin(F.broadcast(analysis))
         .withColumn("recency_days", F.datediff("_analysis_date", "last_order_date").cast("int"))
-        .join(cat, "customer_key", "left")
-        .join(pay, "customer_key", "left")
         .withColumn(
             "repeat_status",
             F.when(F.col("total_orders") > 1, "Repeat Customer").otherwise("One-Time Customer"),

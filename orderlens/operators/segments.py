@@ -144,11 +144,10 @@ def label_customers(features: DataFrame, scores: DataFrame) -> DataFrame:
 def customer_segments(clean: DataFrame, analysis_date: dt.date | None = None, ranges: int | None = None) -> DataFrame:
     """Every customer with features, RFM scores and the four segment labels.
 
-    The features are checkpointed once: the three rankings and the final
-    join all read them, and the checkpoint keeps a lost executor from
-    recomputing the whole order history.
+    The three rankings and the final join all read the stored features, so a
+    lost executor never leads to recomputing the whole order history.
     """
-    features = customer_features(clean, analysis_date).checkpoint(eager=True)
+    features = customer_features(clean, analysis_date)
     return label_customers(features, rfm_scores(features, ranges))
 
 

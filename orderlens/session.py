@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "orderlens", shuffle_partitions: int | None = None) -> SparkSession:
@@ -49,3 +49,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/orderlens-{purpose}-{uuid.uuid4().hex}"
+
+
+def keep(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """Write a frame to ``path``, by default a fresh folder under the shared checkpoint folder, and read it back.
+
+    A folder that exists already is an error, not overwritten.
+    """
+    path = path or scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -158,3 +158,27 @@ def test_rounding_edge_cases(spark):
     segs = segments.customer_segments(margin_only).first()
     assert segs.profit_margin_pct == Decimal("10.00")
     assert segs.profitability_segment == "Healthy Margin Customer"
+
+
+def test_features_read_the_orders_once(spark, tmp_path):
+    rows = _orders("a", [("A", 10), ("B", 20)], 100)  # made up for the test
+    cleaning.clean_orders(raw_frame(spark, rows)).write.parquet(str(tmp_path / "clean"))
+    stored = spark.read.parquet(str(tmp_path / "clean"))
+    plan = customers.customer_totals(stored)._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert plan.size() == 1
+    read = set(customers.customer_totals(stored)._jdf.queryExecution().executedPlan().toString().split("ReadSchema: struct<")[1].split(">")[0].split(","))
+    assert not any(c.startswith(("product_name", "city", "region", "unit_price")) for c in read)
+
+
+def test_favourites_match_rankings_of_the_orders(spark):
+    draw = random.Random(3)
+    rows = []  # orders are made up for the test; many ties, some values unknown
+    for i in range(600):
+        extra = {"category": draw.choice(["A", "B", "b", None]), "payment_mode": draw.choice(["Card", "UPI", None])}
+        price = draw.choice([10, 20])
+        rows.append(raw_row(i, "2024-05-01", f"c{draw.randrange(90)}", 1, price, 0, price, 1, **extra))
+    clean = cleaning.clean_orders(raw_frame(spark, rows))
+    got = {r.customer_key: (r.favorite_category, r.favorite_payment_mode) for r in customers.customer_features(clean).collect()}
+    category = {r.customer_key: r.favorite_category for r in customers.favorite_category(clean).collect()}
+    payment = {r.customer_key: r.favorite_payment_mode for r in customers.favorite_payment_mode(clean).collect()}
+    assert got == {k: (category[k], payment[k]) for k in category}
