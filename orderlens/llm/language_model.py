@@ -36,8 +36,6 @@ BINS = 601
 BIN_WIDTH = 0.1
 BLOCK_TOKENS = 1_000_000
 PART_TOKENS = 1_000_000
-# One block in so many gives the held-out occurrences that the mixture weights are learned from.
-WEIGHED_BLOCKS = 5
 
 _U = np.uint64
 # Pairs are told apart by the upper 48 bits of their hash: two of a billion pairs share a count by chance in 1 of 280,000 cases.
@@ -225,7 +223,7 @@ def mixture_weights(histogram: np.ndarray, rounds: int = 200) -> np.ndarray:
 
 
 def learn_weights(blocks: DataFrame, counts: DataFrame) -> PairModel:
-    """The model of counted blocks; its weights come from the training texts in one of WEIGHED_BLOCKS blocks."""
+    """The model of counted blocks; its weights come from every occurrence in the training texts."""
     total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "distinct")]).first()
     model = PairModel(total.tokens, total.distinct, np.zeros(BUCKETS))
 
@@ -239,9 +237,8 @@ def learn_weights(blocks: DataFrame, counts: DataFrame) -> PairModel:
         seen = np.flatnonzero(histogram)
         return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(histogram[seen])], ["key", "n"])
 
-    weighed = F.col("block").bitwiseAND(0xFFFFFFFF) % WEIGHED_BLOCKS == 0
     histogram = np.zeros(BUCKETS * BINS)
-    for row in with_counts(blocks.where(weighed), counts.where(weighed), binned, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect():
+    for row in with_counts(blocks, counts, binned, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect():
         histogram[row.key] = row.n
     model.weight = mixture_weights(histogram.reshape(BUCKETS, BINS))
     return model

@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -205,6 +206,16 @@ def test_language_model_keeps_every_pair_of_a_large_corpus(spark, monkeypatch):
     assert scored[1000].score > scored[1001].score + 1
 
 
+def test_language_model_weighs_every_occurrence(spark, monkeypatch):
+    weighed = []
+    monkeypatch.setattr(language_model, "mixture_weights", lambda h: weighed.append(h.sum()) or np.zeros(len(h)))
+    texts = [(i, " ".join(random.Random(i).choices(WORDS[:20], k=100))) for i in range(60)]
+    blocks = language_model.encode_blocks(frame(spark, texts).selectExpr("*", "doc_id < 50 AS trains"))
+    later = blocks.selectExpr("block + 1 AS block", *blocks.columns[1:])  # a task's second block, not its first
+    language_model.learn_weights(later, language_model.count_keys(later))
+    assert weighed == [50 * 101]
+
+
 def test_quality_ranking_on_held_out_labels(spark, sf_dir):
     rows = quality_ranking.quality_scores(spark, sf_dir).collect()
     labels = {r.doc_id: r.quality for r in spark.read.parquet(os.path.join(sf_dir, "labels.parquet")).collect()}
