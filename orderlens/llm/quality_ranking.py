@@ -6,6 +6,11 @@ of the preference: logistic loss on feature differences.  Documents are then
 accepted above a quantile of the training scores, placed so that the share
 below it is the share of bad labels.
 
+All labelled documents take part.  They are dealt to blocks by a hash of their
+id, and each is compared with every document of the other label in its block.
+A fitting step adds up what the blocks contribute where they are stored; only
+sums with a size bounded by the number of features come back.
+
 Only the text is scored.  The features are shares and rates that do not depend
 on a language: letter case, punctuation, digits, symbols, repeated words and
 lines, word lengths and document length.
@@ -13,7 +18,8 @@ lines, word lengths and document length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +31,9 @@ from orderlens.llm.word_arrays import text_buffers, word_slices
 from orderlens.sources.tables import read_table
 
 ACCEPT = 0.3
-TRAINING_DOCUMENTS = 20_000
-PAIRS_EACH = 8
+BLOCK_DOCUMENTS = 1_000
 SYMBOLS = b"!?.,;:|#$%&*+-=/\\<>()[]{}\"'@_~^`"
+FEATURES = len(SYMBOLS) + 13
 
 
 def _byte_classes() -> np.ndarray:
@@ -81,41 +87,84 @@ def text_features(column: pa.Array) -> np.ndarray:
                     )
                 )
             )
-    return np.array(rows) if rows else np.zeros((0, len(SYMBOLS) + 13))
+    return np.array(rows) if rows else np.zeros((0, FEATURES))
+
+
+def block_sums(blocks: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all blocks of what ``of`` makes of a block's features and labels (1 good, 0 bad)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for features, good in zip(*batch.columns):
+                total = total + of(np.frombuffer(features.as_py()).reshape(-1, FEATURES), np.frombuffer(good.as_py(), np.int32))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["sums"])
+
+    rows = blocks.select("features", "good").mapInArrow(add, "sums array<double>").collect()
+    return np.sum([r.sums for r in rows], axis=0)
+
+
+def standardized(features: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.clip((features - mean) / scale, -8, 8)
+
+
+def preference_slopes(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number, gradient and curvature of the logistic loss over all pairs of a good and a bad document."""
+    better, worse = x[good == 1], x[good == 0]
+    wrong = 1 / (1 + np.exp(np.clip((better @ weights)[:, None] - worse @ weights, -30, 30)))
+    curve = wrong * (1 - wrong)
+    gradient = worse.T @ wrong.sum(0) - better.T @ wrong.sum(1)
+    across = better.T @ curve @ worse
+    bend = (better.T * curve.sum(1)) @ better + (worse.T * curve.sum(0)) @ worse - across - across.T
+    return np.concatenate(([wrong.size], gradient, bend.ravel()))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, steps: int = 60, ridge: float = 1e-3) -> dict[str, np.ndarray]:
+def score_cut(blocks: DataFrame, score: Callable[[np.ndarray], np.ndarray], below: int, low: float, high: float) -> float:
+    """A value with ``below`` of all scores under it, found in ever finer histograms between ``low`` and ``high``."""
+    for _ in range(5):
+        edges = np.linspace(low, high, 1001)
+        under = block_sums(blocks, lambda f, _: np.searchsorted(np.sort(score(f)), edges).astype(float))
+        at = int(np.searchsorted(under, below, "right")) - 1
+        if under[at] == below:
+            # Between equal counts there is no score: take the middle of the gap.
+            return float(edges[under == below].mean())
+        low, high = edges[at], edges[min(at + 1, 1000)]
+    return float(low)
+
+
+def fit_preferences(blocks: DataFrame, steps: int = 60, ridge: float = 1e-3) -> dict[str, np.ndarray]:
     """Fit the Bradley-Terry score by Newton steps on the logistic loss of feature differences.
 
-    Each document of one label is paired with PAIRS_EACH of the other.  Without
-    both labels there is no preference to learn, and every document is accepted.
+    Without both labels there is no preference to learn, and every document is accepted.
     """
-    mean, scale = (features.mean(0), features.std(0) + 1e-6) if len(features) else (np.zeros(features.shape[1]), np.ones(features.shape[1]))
-    weights = np.zeros(features.shape[1])
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    if not len(better) or not len(worse):
-        return {"mean": mean, "scale": scale, "weights": weights, "cut": np.array(-1.0), "slope": np.array(1.0)}
-    x = np.clip((features - mean) / scale, -8, 8)
-    draw = np.random.default_rng(7)
-    a = np.concatenate((np.repeat(better, PAIRS_EACH), draw.choice(better, len(worse) * PAIRS_EACH)))
-    b = np.concatenate((draw.choice(worse, len(better) * PAIRS_EACH), np.repeat(worse, PAIRS_EACH)))
-    difference = x[a] - x[b]
+    moments = block_sums(blocks, lambda f, good: np.concatenate(([len(f), good.sum()], f.sum(0))))
+    size, better, mean = (int(moments[0]), int(moments[1]), moments[2:] / moments[0]) if np.ndim(moments) else (0, 0, np.zeros(FEATURES))
+    weights = np.zeros(FEATURES)
+    if better in (0, size):
+        return {"mean": mean, "scale": np.ones(FEATURES), "weights": weights, "cut": np.array(-1.0), "slope": np.array(1.0)}
+    scale = np.sqrt(block_sums(blocks, lambda f, _: ((f - mean) ** 2).sum(0)) / size) + 1e-6
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ (chance - 1) / len(a) + ridge * weights
-        curve = (difference * (chance * (1 - chance))[:, None]).T @ difference / len(a) + (ridge + 1e-6) * np.eye(len(weights))
+        pairs, *sums = block_sums(blocks, lambda f, good: preference_slopes(standardized(f, mean, scale), good, weights))
+        gradient = np.array(sums[:FEATURES]) / max(pairs, 1) + ridge * weights
+        curve = np.reshape(sums[FEATURES:], (FEATURES, FEATURES)) / max(pairs, 1) + (ridge + 1e-6) * np.eye(FEATURES)
         step = np.linalg.solve(curve, gradient)
-        weights -= step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-6:
+        weights = weights - step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-4:
             break
-    scores = x @ weights
-    cut = np.quantile(scores, len(worse) / len(good))
-    return {"mean": mean, "scale": scale, "weights": weights, "cut": cut, "slope": 4 / (scores.std() + 1e-9)}
+
+    def score(features: np.ndarray) -> np.ndarray:
+        return standardized(features, mean, scale) @ weights
+
+    total, squares = block_sums(blocks, lambda f, _: np.array([score(f).sum(), (score(f) ** 2).sum()])) / size
+    reach = 8 * np.abs(weights).sum() + 1e-9
+    cut = score_cut(blocks, score, size - better, -reach, reach)
+    return {"mean": mean, "scale": scale, "weights": weights, "cut": cut, "slope": 4 / (np.sqrt(max(squares - total**2, 0)) + 1e-9)}
 
 
 def score_features(features: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
     """Scores from 0 to 1; ACCEPT at the model's cut."""
-    raw = np.clip((features - model["mean"]) / model["scale"], -8, 8) @ model["weights"]
+    raw = standardized(features, model["mean"], model["scale"]) @ model["weights"]
     odds = model["slope"] * (raw - model["cut"]) + np.log(ACCEPT / (1 - ACCEPT))
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
@@ -126,18 +175,27 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), features], ["place", "quality", "features"])
 
 
-def learn_quality(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Learn from ``labelled`` (doc_id, text, quality: 1 good, 0 bad; other values are ignored).
+def labelled_blocks(labelled: DataFrame) -> DataFrame:
+    """Stored blocks of about BLOCK_DOCUMENTS labelled documents: their features and labels.
 
-    At most ``training_documents`` rows are used, taken in the order of a hash
-    of doc_id, so the driver's work has a fixed bound.  Texts become features
-    where they are read; only features are sorted and sent on.
+    Texts become features where they are read; only features are sent on.
     """
     known = labelled.where("quality IN (0, 1)").select(F.xxhash64("doc_id").alias("place"), F.col("quality").cast("int"), "text")
-    described = known.mapInArrow(_described, "place long, quality int, features array<double>")
-    rows = described.orderBy("place", "quality", "features").limit(training_documents).toArrow()
-    features = np.array(rows["features"].to_pylist()) if len(rows) else text_features(pa.array([], pa.string()))
-    return fit_preferences(features, rows["quality"].to_numpy())
+    described = tables.keep(known.mapInArrow(_described, "place long, quality int, features array<double>"), "quality-features")
+    blocks = max(1, math.ceil(described.count() / BLOCK_DOCUMENTS))
+
+    def pack(group: pa.Table) -> pa.Table:
+        features = np.array(group["features"].to_pylist())
+        good = group["quality"].to_numpy().astype(np.int32)
+        order = np.lexsort((*features.T, good, group["place"].to_numpy()))
+        return pa.table({"features": [features[order].tobytes()], "good": [good[order].tobytes()]})
+
+    return tables.keep(described.groupBy(F.pmod("place", F.lit(blocks))).applyInArrow(pack, "features binary, good binary"), "quality-blocks")
+
+
+def learn_quality(labelled: DataFrame) -> dict[str, np.ndarray]:
+    """Learn from all of ``labelled`` (doc_id, text, quality: 1 good, 0 bad; other values are ignored)."""
+    return fit_preferences(labelled_blocks(labelled))
 
 
 def quality_score(text: F.Column, model: dict[str, np.ndarray]) -> F.Column:
@@ -169,15 +227,16 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """At most ``training_documents`` labelled ids outside the held-out fifth, with their texts.
+def labelled_documents(documents: DataFrame, labels: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The labelled documents outside the held-out fifth, all of them unless ``at_most`` is given.
 
-    The ids are chosen from ``labels`` alone and sent to the documents, so no
-    text moves to meet its label.
+    Their ids are chosen from ``labels`` alone; while they are few enough to be
+    sent to the documents, no text moves to meet its label.
     """
     known = labels.select("doc_id", "quality").where(~held_out() & F.col("quality").isin(0, 1))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    if at_most is not None:
+        known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    return documents.select("doc_id", "text").join(tables.small(known), "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

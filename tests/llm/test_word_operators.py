@@ -150,6 +150,26 @@ def test_quality_learns_from_chosen_labels_only(spark):
     assert quality_ranking.labelled_documents(documents, labels, 5).count() <= 5
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    monkeypatch.setattr(quality_ranking, "BLOCK_DOCUMENTS", 3_000)
+    # Made-up texts, more than 20,000: bad ones shout.
+    documents = spark.range(24_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'BUY NOW!!! ', 'a calm text ') || id AS text")
+    blocks = quality_ranking.labelled_blocks(documents.selectExpr("*", "int(doc_id % 4 > 0) AS quality"))
+    assert blocks.count() == 8
+    assert quality_ranking.block_sums(blocks, lambda f, good: np.array([len(good), good.sum()])).tolist() == [24_000, 18_000]
+    predicted = quality_ranking.score_quality(documents, quality_ranking.fit_preferences(blocks))
+    assert predicted.where("predicted != int(doc_id % 4 > 0)").count() == 0
+
+
+def test_preferences_count_all_pairs_of_a_block():
+    draw = np.random.default_rng(3)
+    x, good, weights = draw.normal(size=(30, 4)), draw.integers(0, 2, 30), draw.normal(size=4)
+    difference = np.array([a - b for a in x[good == 1] for b in x[good == 0]])
+    wrong = 1 / (1 + np.exp(difference @ weights))
+    bend = (difference.T * (wrong * (1 - wrong))) @ difference
+    assert quality_ranking.preference_slopes(x, good, weights) == pytest.approx(np.concatenate(([len(difference)], -difference.T @ wrong, bend.ravel())))
+
+
 def test_documents_without_an_id_are_searched_too(spark):
     item = " ".join(WORDS[:20])
     documents = frame(spark, [(None, f"x {item} y"), (None, "clean"), (None, None), (1, item), (2, "clean")])
