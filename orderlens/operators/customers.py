@@ -113,9 +113,14 @@ def _favorite(column: str, *measures: str) -> Column:
 
 
 def customer_totals(clean: DataFrame) -> DataFrame:
-    """Totals, ratios, first and last order date, variety counts and favourites per customer, in one pass."""
+    """Totals, ratios, first and last order date, variety counts and favourites per customer, in one pass.
+
+    The added-up rows are brought together by customer as they are: half-built
+    sets and lists of them would be larger.
+    """
     agg = (
         purchase_cells(clean)
+        .repartition("customer_key")
         .groupBy("customer_key")
         .agg(
             F.array_min(F.collect_set("customer_name")).alias("customer_name"),

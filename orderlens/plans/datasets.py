@@ -1,8 +1,8 @@
 """The fourteen published datasets, their SQL views and their export.
 
-Every dataset is built from one clean order table.  Customer segments are
-computed once (their features are checkpointed) and the feature view is a
-projection of them, so the fourteen outputs share their expensive parts.
+Every dataset is built from one stored clean order table.  Customer segments
+are computed and stored once, and the feature view is a projection of them, so
+the fourteen outputs share their expensive parts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import reports, segments
 from orderlens.operators.customers import FEATURE_COLUMNS
+from orderlens.session import keep
 
 VIEW_NAMES = [
     "vw_ecommerce_sales_clean",
@@ -32,6 +33,7 @@ VIEW_NAMES = [
     "vw_customer_segment_summary",
     "vw_discount_by_customer_segment",
 ]
+CLEAN_VIEW = VIEW_NAMES[0]
 
 
 CSV_OPTIONS = {
@@ -45,23 +47,29 @@ CSV_OPTIONS = {
 
 
 def build_datasets(clean: DataFrame) -> dict[str, DataFrame]:
-    """All fourteen datasets, keyed by view name, from one clean order table."""
-    segs = segments.customer_segments(clean)
+    """All fourteen datasets, keyed by view name, from one stored clean order table.
+
+    Customers are told apart by the 16 bytes that their key spells, which halves
+    the key in every shuffle and sorts alike; the datasets show it as text.
+    """
+    compact = clean.withColumn("customer_key", F.unhex("customer_key"))
+    stored_segments = keep(segments.customer_segments(compact), "segments")
+    segs = stored_segments.withColumn("customer_key", F.lower(F.hex("customer_key")))
     return {
         "vw_ecommerce_sales_clean": clean,
         "vw_sales_formula_check": reports.sales_formula_check(clean),
-        "vw_category_performance": reports.category_performance(clean),
-        "vw_discount_analysis_by_level": reports.discount_by_level(clean),
-        "vw_discount_analysis_by_category": reports.discount_by_category(clean),
-        "vw_discount_analysis_by_product": reports.discount_by_product(clean),
-        "vw_monthly_sales_trend": reports.monthly_sales_trend(clean),
-        "vw_payment_mode_analysis": reports.payment_mode_analysis(clean),
-        "vw_region_performance": reports.region_performance(clean),
+        "vw_category_performance": reports.category_performance(compact, stored=True),
+        "vw_discount_analysis_by_level": reports.discount_by_level(compact, stored=True),
+        "vw_discount_analysis_by_category": reports.discount_by_category(compact, stored=True),
+        "vw_discount_analysis_by_product": reports.discount_by_product(compact, stored=True),
+        "vw_monthly_sales_trend": reports.monthly_sales_trend(compact, stored=True),
+        "vw_payment_mode_analysis": reports.payment_mode_analysis(compact, stored=True),
+        "vw_region_performance": reports.region_performance(compact, stored=True),
         "vw_customer_features": segs.select(*FEATURE_COLUMNS),
         "vw_customer_segments": segs,
         "vw_repeat_customer_summary": segments.repeat_customer_summary(segs),
         "vw_customer_segment_summary": segments.customer_segment_summary(segs),
-        "vw_discount_by_customer_segment": segments.discount_by_customer_segment(clean, segs),
+        "vw_discount_by_customer_segment": segments.discount_by_customer_segment(compact, stored_segments),
     }
 
 
@@ -108,9 +116,18 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return out
 
 
-def export_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> DataFrame:
+def write_clean_dataset(clean: DataFrame, out_dir: str) -> DataFrame:
+    """Write the clean orders as their dataset under ``out_dir`` (replacing it) and read them back, for the other datasets to start from."""
+    path = f"{out_dir.rstrip('/')}/{CLEAN_VIEW}"
+    clean.write.mode("overwrite").parquet(path)
+    return clean.sparkSession.read.schema(clean.schema).parquet(path)
+
+
+def export_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", written: tuple[str, ...] = ()) -> DataFrame:
     """Write each dataset to ``out_dir/<view name>`` (replacing it) and count what was written.
 
+    Datasets named in ``written`` are in their folders already and only counted.
+
     CSV follows RFC 4180: a header row, values as they are with their outer
     white space, quotes doubled.  NULL is an empty field, an empty text ``""``.
     """
@@ -125,7 +142,8 @@ def export_datasets(datasets: dict[str, DataFrame], out_dir: str, fmt: str = "pa
             writer.options(**CSV_OPTIONS).csv(path)
             back = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
         else:
-            writer.parquet(path)
+            if name not in written:
+                writer.parquet(path)
             back = spark.read.parquet(path)
         counts.append(back.select(F.lit(name).alias("dataset"), F.lit(fmt).alias("format")).groupBy("dataset", "format").count())
     out = counts[0]
