@@ -79,17 +79,20 @@ def register_views(datasets: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def publish_tables(datasets: dict[str, DataFrame], out_dir: str) -> None:
+def publish_tables(datasets: dict[str, DataFrame], out_dir: str, written: dict[str, str] | None = None) -> None:
     """Publish each dataset in the session's catalog, where other sessions and applications find it by name.
 
     Every run writes new files under ``out_dir`` and then points the names at
     them, so a reader never sees a half-written dataset.  The names last as long
-    as the catalog does: use a session with a persistent one.
+    as the catalog does: use a session with a persistent one.  ``written`` gives
+    the folders of datasets that this run has written already.
     """
+    written = written or {}
     run = uuid.uuid4().hex
     for name, df in datasets.items():
-        path = f"{out_dir.rstrip('/')}/{name}/{run}"
-        df.write.parquet(path)
+        path = written.get(name) or f"{out_dir.rstrip('/')}/{name}/{run}"
+        if name not in written:
+            df.write.parquet(path)
         spark = df.sparkSession
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet")

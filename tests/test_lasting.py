@@ -5,17 +5,20 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import raw_frame, raw_row
+from orderlens import jobs
 from orderlens.operators import approx, models
 from orderlens.operators.cleaning import clean_orders
 from orderlens.operators.graph import connected_components
 from orderlens.plans import datasets, merge
 from orderlens.schema import DISPLAY_NAMES
+from orderlens.session import checkpoint_dir
 from orderlens.sources import order_files, order_messages, tables
 
 HEADER = ",".join(DISPLAY_NAMES)
@@ -104,6 +107,19 @@ def test_published_datasets_are_seen_by_other_sessions(spark, tmp_path):
     spark.sql("DROP TABLE vw_made")
 
 
+def test_publishing_writes_the_clean_orders_once(spark, small_dir, tmp_path):
+    def kept():
+        return {p.name for p in Path(checkpoint_dir(spark).removeprefix("file:")).glob("orderlens-clean-*")}
+
+    before = kept()
+    seen = {r.view_name: r.row_count for r in jobs.publish_lasting_views(spark, small_dir, str(tmp_path)).collect()}
+    assert seen["vw_ecommerce_sales_clean"] == jobs.clean_table(spark, small_dir).count()
+    assert len(list((tmp_path / "vw_ecommerce_sales_clean").iterdir())) == 1
+    assert kept() == before
+    for view in datasets.VIEW_NAMES:
+        spark.sql(f"DROP TABLE {view}")
+
+
 def test_short_history_has_a_real_forecast_and_exact_customers(spark):
     rows = [raw_row(i, f"2024-{1 + i % 3:02d}-05", f"C{i}", 1, 10, 0, 10, 2) for i in range(1, 1501)]
     clean = clean_orders(raw_frame(spark, rows))
